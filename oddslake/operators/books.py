@@ -64,13 +64,20 @@ def parse_book_lines(lines: DataFrame) -> DataFrame:
     def field(path: str, kind: str) -> Column:
         return F.when(ok, F.try_variant_get(F.col("_v"), path, kind))
 
+    # A JSON number with a fraction is held as a DECIMAL even when the
+    # fraction is zero; keep its fractional form so that it is not taken
+    # for an integer.
+    ts_value = F.try_variant_get(F.col("_v"), "$.timestamp", "variant")
+    ts_plain = F.try_variant_get(F.col("_v"), "$.timestamp", "string")
+    fractional = F.schema_of_variant(ts_value).startswith("DECIMAL") & ~ts_plain.contains(".")
+    ts_text = F.when(ok, F.when(fractional, F.concat(ts_plain, F.lit(".0"))).otherwise(ts_plain))
     return parsed.select(
         "file_path",
         "line_no",
         status.alias("status"),
         field("$.market", "string").alias("market"),
         field("$.asset_id", "string").alias("asset_id"),
-        field("$.timestamp", "string").alias("ts_text"),
+        ts_text.alias("ts_text"),
         field("$.bids", LEVELS).alias("bids"),
         field("$.asks", LEVELS).alias("asks"),
     )

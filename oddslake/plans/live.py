@@ -71,3 +71,66 @@ def live_trade_audit(spark: SparkSession, root: str) -> DataFrame:
     labelled = tr.label_live_events(_events(spark, root), _index(spark, root))
     outcome = F.coalesce(F.col("reject_reason"), F.lit("accepted"))
     return outcome_counts(labelled.select(outcome.alias("o")), "o", LIVE_OUTCOMES, "event_count")
+
+
+# -- DuckDB statements of the same results -------------------------------------
+
+_INDEX = (
+    "SELECT condition_id AS cid, asset_ids[1] AS yes_token, asset_ids[2] AS no_token FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY condition_id ORDER BY updated_at DESC, asset_ids DESC NULLS LAST, "
+    "question DESC NULLS LAST, category DESC NULLS LAST, resolution_time DESC NULLS LAST, created_at DESC NULLS LAST, "
+    "volume DESC NULLS LAST, neg_risk DESC NULLS LAST, active DESC NULLS LAST, end_date_iso DESC NULLS LAST) AS rn "
+    "FROM market_versions) WHERE rn = 1 AND len(asset_ids) >= 2"
+)
+
+_SIDE = "upper(regexp_replace(side, '^\\s+|\\s+$', '', 'g'))"
+
+_LABELLED = (
+    "SELECT e.*, i.cid, i.yes_token, i.no_token, "
+    "CASE WHEN e.asset_id = i.yes_token THEN true WHEN e.asset_id = i.no_token THEN false END AS is_yes, "
+    + _SIDE + " AS side_norm FROM live_trade_events e LEFT JOIN (" + _INDEX + ") i ON e.condition_id = i.cid"
+)
+
+_REASON = (
+    "CASE WHEN cid IS NULL THEN 'unknown_market' WHEN is_yes IS NULL THEN 'unknown_asset' "
+    "WHEN NOT coalesce(side_norm IN ('BUY', 'SELL'), false) THEN 'bad_side' "
+    "WHEN price IS NULL OR size IS NULL THEN 'null_required' END"
+)
+
+_CANONICAL = (
+    "condition_id, asset_id, is_yes, price, CASE WHEN is_yes THEN price ELSE 1.0::DOUBLE - price END AS canonical_price, "
+    "size, price * size AS dollar_volume, side_norm AS side, "
+    "CAST(CASE WHEN is_yes = (side_norm = 'BUY') THEN 1 ELSE -1 END AS TINYINT) AS trade_sign"
+)
+
+CANONICALIZE_LIVE_TRADES_SQL = (
+    "SELECT " + _CANONICAL + ", timestamp, transaction_hash FROM (SELECT *, " + _REASON + " AS reason FROM ("
+    + _LABELLED + ")) WHERE reason IS NULL OR reason = 'null_required'"
+)
+
+CONFORM_TABLE_SQL = (
+    "SELECT " + _CANONICAL + ", date_trunc('millisecond', timestamp) AS timestamp, transaction_hash, "
+    "TIMESTAMPTZ '2025-07-01 00:00:00+00' AS ingested_at FROM (SELECT *, " + _REASON + " AS reason FROM ("
+    + _LABELLED + ")) WHERE reason IS NULL"
+)
+
+LIVE_TRADE_REJECTS_SQL = (
+    "SELECT received_at, condition_id, asset_id, price, size, side, timestamp, transaction_hash, reason AS reject_reason "
+    "FROM (SELECT *, " + _REASON + " AS reason FROM (" + _LABELLED + ")) WHERE reason IS NOT NULL"
+)
+
+LIVE_TRADE_AUDIT_SQL = (
+    "SELECT o.outcome, CAST(count(r.outcome) AS BIGINT) AS event_count FROM (VALUES ('accepted'), ('unknown_market'), "
+    "('unknown_asset'), ('bad_side'), ('null_required')) o(outcome) LEFT JOIN (SELECT coalesce(" + _REASON
+    + ", 'accepted') AS outcome FROM (" + _LABELLED + ")) r ON o.outcome = r.outcome GROUP BY o.outcome"
+)
+
+RESOLVE_TOKEN_BY_ASSET_SQL = (
+    "SELECT received_at, condition_id, asset_id, transaction_hash, is_yes FROM (" + _LABELLED + ") WHERE cid IS NOT NULL"
+)
+
+TRADE_SIGN_SQL = (
+    "SELECT received_at, transaction_hash, side, is_yes, CASE WHEN side_norm IN ('BUY', 'SELL') THEN side_norm END AS side_norm, "
+    "CAST(CASE WHEN side_norm IN ('BUY', 'SELL') THEN CASE WHEN is_yes = (side_norm = 'BUY') THEN 1 ELSE -1 END END AS TINYINT) AS trade_sign "
+    "FROM (" + _LABELLED + ") WHERE cid IS NOT NULL AND is_yes IS NOT NULL"
+)

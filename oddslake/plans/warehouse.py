@@ -121,6 +121,20 @@ class Warehouse:
         with self._dynamic_overwrite():
             self._write(clustered, table, partitioned=True, overwrite=True)
 
+    def write_by_partition(self, df: DataFrame, table: str, column: str, overwrite: bool) -> None:
+        """Append to, or overwrite exactly the ``column`` partitions present in
+        ``df`` of, a table partitioned by ``column``."""
+        if self.exists(table):
+            order = [f.name for f in self.read(table).schema.fields]
+            if overwrite:
+                with self._dynamic_overwrite():
+                    df.select(order).write.insertInto(self.name(table), overwrite=True)
+            else:
+                df.select(order).write.insertInto(self.name(table))
+        else:
+            cols = [c for c in df.columns if c != column] + [column]
+            df.select(cols).write.format("parquet").partitionBy(column).saveAsTable(self.name(table))
+
     def drop_months(self, table: str, months: list[int]) -> None:
         for m in months:
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({MONTH}={int(m)})")

@@ -4,7 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType, BooleanType, ByteType, DataType, DoubleType, IntegerType, LongType, StringType,
+    StructField, StructType, TimestampType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "boolean": BooleanType(),
+    "double": DoubleType(),
+    "tinyint": ByteType(),
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "timestamp": TimestampType(),
+    "array<string>": ArrayType(StringType()),
+}
+
+
+def struct(ddl: str) -> StructType:
+    """A flat schema from ``name type, ...`` text of the simple types above."""
+    fields = []
+    for part in ddl.split(", "):
+        name, kind = part.strip().split(" ", 1)
+        fields.append(StructField(name, _TYPES[kind.strip()], True))
+    return StructType(fields)
 
 TRADES_DDL = (
     "condition_id string, asset_id string, is_yes boolean, price double, "
@@ -28,10 +51,10 @@ MARKETS_DDL = (
 
 MARKETS_LATEST_DDL = MARKETS_DDL.replace("updated_at timestamp", "last_updated_at timestamp")
 
-TRADES = StructType.fromDDL(TRADES_DDL)
-SNAPSHOTS = StructType.fromDDL(SNAPSHOTS_DDL)
-MARKETS = StructType.fromDDL(MARKETS_DDL)
-MARKETS_LATEST = StructType.fromDDL(MARKETS_LATEST_DDL)
+TRADES = struct(TRADES_DDL)
+SNAPSHOTS = struct(SNAPSHOTS_DDL)
+MARKETS = struct(MARKETS_DDL)
+MARKETS_LATEST = struct(MARKETS_LATEST_DDL)
 
 TRADE_COLUMNS = TRADES.fieldNames()
 SNAPSHOT_COLUMNS = SNAPSHOTS.fieldNames()

@@ -61,7 +61,7 @@ def _local_or_uri(path: str) -> str:
     return path
 
 
-def _decompress_files(batches):
+def decompress_files(batches):
     """Stream-decompress each listed file; yields line rows, then one status
     row per file whose ``file_error`` names a codec or encoding failure."""
     import codecs
@@ -81,7 +81,7 @@ def _decompress_files(batches):
         decoder = codecs.getincrementaldecoder("utf-8")("strict")
         line_no = 0
         pending = ""
-        with fs.open_input_stream(inner) as raw:
+        with fs.open_input_stream(inner, compression=None) as raw:
             reader = zstandard.ZstdDecompressor().stream_reader(raw, read_across_frames=True)
             while True:
                 block = reader.read(1 << 20)
@@ -140,7 +140,7 @@ def read_book_files(spark: SparkSession, root: str, files_per_task: int = 1) ->
     n_files = listing.count()
     tasks = max(1, -(-n_files // max(1, files_per_task)))
     spread = listing.repartition(tasks, "path")
-    return spread.mapInPandas(_decompress_files, FILE_LINES_DDL)
+    return spread.mapInPandas(decompress_files, FILE_LINES_DDL)
 
 
 def lines_of_readable_files(file_rows: DataFrame) -> tuple[DataFrame, DataFrame]:

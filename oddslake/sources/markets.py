@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from oddslake.schemas import struct
 from oddslake.sources.tables import read_csv_text, select_typed
 
 # Columns of the market scrape the jobs use; token ids stay exact text.
-MARKETS_RAW = StructType.fromDDL(
+MARKETS_RAW = struct(
     "id bigint, condition_id string, token1 string, token2 string, question string, "
     "createdAt timestamp, closedTime timestamp, volume double, neg_risk boolean"
 )
 
-MARKET_META = StructType.fromDDL("market_id bigint, category string")
+MARKET_META = struct("market_id bigint, category string")
 
 
 def scan_markets(df: DataFrame) -> DataFrame:

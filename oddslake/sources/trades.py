@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from oddslake.schemas import struct
 from oddslake.sources.tables import read_csv_text, select_typed
 
 # Columns of the fills scrape the jobs use.
-TRADES_RAW = StructType.fromDDL(
+TRADES_RAW = struct(
     "market_id bigint, nonusdc_side string, taker_direction string, price double, "
     "usd_amount double, token_amount double, timestamp timestamp, transactionHash string"
 )
 
-LIVE_EVENTS = StructType.fromDDL(
+LIVE_EVENTS = struct(
     "received_at timestamp, condition_id string, asset_id string, price double, "
     "size double, side string, timestamp timestamp, transaction_hash string"
 )
