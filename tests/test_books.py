@@ -155,7 +155,10 @@ def test_envelope_validation(spark):
 
 def test_metrics_stay_inside_the_row(spark):
     """No shuffle and no Python evaluation on the book path."""
-    labelled = bk.label_books(_lines(spark, [_line([("0.49", "1")], [("0.51", "1")])]), _index(spark), None)
+    # An inline table carries a size estimate, so the index is proven small
+    # and joins by broadcast; a side of unknown size would be shuffled.
+    index = spark.sql(f"SELECT * FROM VALUES ('{MARKET}', '{YES}', '{NO}') AS t(condition_id, yes_token, no_token)")
+    labelled = bk.label_books(_lines(spark, [_line([("0.49", "1")], [("0.51", "1")])]), index, None)
     plan = labelled._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Exchange hashpartitioning" not in plan
