@@ -18,7 +18,7 @@ TRADE_REJECTS_TABLE = "trade_rejects"
 TRADE_OUTCOMES = ("accepted",) + tr.TRADE_REASONS
 
 
-def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def historical_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return scan_trades(load(spark, root, "trades_raw")), scan_markets(load(spark, root, "markets_raw"))
 
 
@@ -58,7 +58,7 @@ def import_trade_rows(wh: Warehouse, fills: DataFrame, markets: DataFrame, now)
 
 def load_trades(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame]:
     wh = Warehouse.fresh(spark)
-    fills, markets = _inputs(spark, root)
+    fills, markets = historical_inputs(spark, root)
     import_trade_rows(wh, fills, markets, SNAPSHOT_CLOCK)
     return wh, wh.read(TRADES_TABLE)
 
@@ -73,12 +73,12 @@ def stored_trades(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_trades_csv(spark: SparkSession, root: str) -> DataFrame:
     """The fills scrape bound by column name with fixed types."""
-    return _inputs(spark, root)[0]
+    return historical_inputs(spark, root)[0]
 
 
 def join_trades_markets(spark: SparkSession, root: str) -> DataFrame:
     """Each fill with its market key and both token ids (inner join)."""
-    return tr.join_trades_markets(*_inputs(spark, root))
+    return tr.join_trades_markets(*historical_inputs(spark, root))
 
 
 def filter_valid_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +140,7 @@ def trade_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def trade_import_audit(spark: SparkSession, root: str) -> DataFrame:
     """Outcome counts of every (fill, market) pair of one import."""
-    fills, markets = _inputs(spark, root)
+    fills, markets = historical_inputs(spark, root)
     labelled = tr.label_trades(fills, markets)
     outcome = F.coalesce(F.col("reject_reason"), F.lit("accepted"))
     return outcome_counts(labelled.select(outcome.alias("o")), "o", TRADE_OUTCOMES, "row_count")
@@ -196,7 +196,7 @@ def import_historical(spark: SparkSession, root: str, markets: bool = True, trad
         market_jobs.seed_markets(wh, load(spark, root, "market_versions"))
         market_jobs.import_market_versions(wh, load(spark, root, "markets_raw"), load(spark, root, "market_meta"), SNAPSHOT_CLOCK)
     if trades:
-        import_trade_rows(wh, *_inputs(spark, root), SNAPSHOT_CLOCK)
+        import_trade_rows(wh, *historical_inputs(spark, root), SNAPSHOT_CLOCK)
     return table_counts(wh, [("markets", market_jobs.MARKETS_TABLE), ("trades", TRADES_TABLE)])
 
 
