@@ -1,8 +1,10 @@
 """Order-book metrics computed within each snapshot row.
 
 A snapshot holds two unsorted lists of ``{price, size}`` levels.  Every
-metric reduces those arrays inside the row with higher-order functions, so
-no explode, shuffle or Python call is needed.
+metric reduces those arrays inside the row, so no explode, shuffle or
+Python call is needed.  Array field access, array casts, ``array_max`` and
+``array_join`` are compiled with the rest of the stage; the one lambda
+left per side is the depth fold.
 """
 
 from __future__ import annotations
@@ -14,33 +16,49 @@ DEPTH_PCT = 0.05
 
 # A decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+DECIMAL_TEXT = "^" + DECIMAL + "$"
+
+# The texts of one list are checked as one joined string: items joined by
+# SEP, a null item written as NULL_MARK (which no decimal contains).
+SEP = "\u0001"
+NULL_MARK = "\u0002"
+_JOINED_DECIMALS = "^" + DECIMAL + "(" + SEP + DECIMAL + ")*$"
 
 _INF = float("inf")
 
 
-def _finite_number(text: Column) -> Column:
-    value = text.try_cast("double")
-    return (
-        text.isNotNull()
-        & text.rlike(DECIMAL_TEXT)
-        & value.isNotNull()
-        & (value != F.lit(_INF))
-        & (value != F.lit(-_INF))
-    )
+def texts_decimal(texts: Column) -> Column:
+    """True when every item of an ``array<string>`` is a decimal text; true
+    for an empty list and null for a null one.
 
+    One regular-expression match over the joined list instead of one per
+    item; the separator count rules out an item that itself holds SEP.
+    """
+    joined = F.array_join(texts, SEP, NULL_MARK)
+    seps = F.length(joined) - F.length(F.replace(joined, F.lit(SEP), F.lit("")))
+    whole = joined.rlike(_JOINED_DECIMALS) & (seps == F.size(texts) - F.lit(1))
+    return F.when(texts.isNull(), F.lit(None).cast("boolean")).when(F.size(texts) == 0, F.lit(True)).otherwise(whole)
 
-def levels_readable(levels: Column) -> Column:
-    """True when every price and size of the list is a finite decimal text."""
-    return F.forall(levels, lambda x: _finite_number(x["price"]) & _finite_number(x["size"]))
+
+def finite(values: Column) -> Column:
+    """No infinite item in an ``array<double>`` (a decimal text can overflow)."""
+    return ~(F.array_contains(values, F.lit(_INF)) | F.array_contains(values, F.lit(-_INF)))
 
 
 def prices(levels: Column) -> Column:
-    return F.transform(levels, lambda x: x["price"].cast("double"))
+    """Prices of a ``{price, size}`` list as doubles, in list order."""
+    return levels["price"].try_cast("array<double>")
 
 
 def sizes(levels: Column) -> Column:
-    return F.transform(levels, lambda x: x["size"].cast("double"))
+    return levels["size"].try_cast("array<double>")
+
+
+def levels_readable(levels: Column) -> Column:
+    """True when every price and size of the list is a finite decimal text."""
+    texts_ok = texts_decimal(levels["price"]) & texts_decimal(levels["size"])
+    return texts_ok & F.coalesce(finite(prices(levels)) & finite(sizes(levels)), F.lit(True))
 
 
 def best_bid(bid_prices: Column) -> Column:

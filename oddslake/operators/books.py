@@ -145,20 +145,32 @@ def validate_book_envelope(parsed_ok: DataFrame) -> DataFrame:
     )
 
 
-def _levels_ok() -> Column:
-    return bf.levels_readable(F.col("bids")) & bf.levels_readable(F.col("asks"))
+def _with_numeric_levels(parsed: DataFrame) -> DataFrame:
+    """Add ``_bp, _bs, _ap, _as`` (levels as doubles) and ``_readable``
+    (every level readable), each computed once per row."""
+    out = parsed.withColumns(
+        {
+            "_bp": bf.prices(F.col("bids")),
+            "_bs": bf.sizes(F.col("bids")),
+            "_ap": bf.prices(F.col("asks")),
+            "_as": bf.sizes(F.col("asks")),
+            "_readable": bf.levels_readable(F.col("bids")) & bf.levels_readable(F.col("asks")),
+        }
+    )
+    return out
 
 
 def parse_book_levels(parsed: DataFrame) -> DataFrame:
     """Levels as doubles in line order; all four lists null unless readable."""
-    ok = _levels_ok()
-    return parsed.select(
+    levels = _with_numeric_levels(parsed)
+    ok = F.col("_readable")
+    return levels.select(
         "file_path",
         "line_no",
-        F.when(ok, bf.prices(F.col("bids"))).alias("bid_prices"),
-        F.when(ok, bf.sizes(F.col("bids"))).alias("bid_sizes"),
-        F.when(ok, bf.prices(F.col("asks"))).alias("ask_prices"),
-        F.when(ok, bf.sizes(F.col("asks"))).alias("ask_sizes"),
+        F.when(ok, F.col("_bp")).alias("bid_prices"),
+        F.when(ok, F.col("_bs")).alias("bid_sizes"),
+        F.when(ok, F.col("_ap")).alias("ask_prices"),
+        F.when(ok, F.col("_as")).alias("ask_sizes"),
         ok.alias("levels_ok"),
     )
 
@@ -168,16 +180,14 @@ def with_book_metrics(parsed: DataFrame, depth_pct: float = bf.DEPTH_PCT) -> Dat
     pass, the nine metric columns; computed inside each row."""
     empty = F.coalesce(F.size("bids"), F.lit(0)) <= 0
     empty = empty | (F.coalesce(F.size("asks"), F.lit(0)) <= 0)
-    readable = F.when(~empty, _levels_ok())
-    out = parsed.withColumns(
+    out = _with_numeric_levels(parsed)
+    readable = F.when(~empty, F.col("_readable"))
+    out = out.withColumns(
         {
-            "_bp": F.when(readable, bf.prices(F.col("bids"))),
-            "_bs": F.when(readable, bf.sizes(F.col("bids"))),
-            "_ap": F.when(readable, bf.prices(F.col("asks"))),
-            "_as": F.when(readable, bf.sizes(F.col("asks"))),
+            "best_bid": F.when(readable, bf.best_bid(F.col("_bp"))),
+            "best_ask": F.when(readable, bf.best_ask(F.col("_ap"))),
         }
     )
-    out = out.withColumns({"best_bid": bf.best_bid(F.col("_bp")), "best_ask": bf.best_ask(F.col("_ap"))})
     bad_top = (F.col("best_bid") <= 0) | (F.col("best_ask") <= 0) | (F.col("best_ask") <= F.col("best_bid"))
     reason = first_reason(
         (empty, "empty_side"),
@@ -203,7 +213,7 @@ def with_book_metrics(parsed: DataFrame, depth_pct: float = bf.DEPTH_PCT) -> Dat
             "best_ask": F.when(good, F.col("best_ask")),
         }
     )
-    return out.drop("_bp", "_bs", "_ap", "_as")
+    return out.drop("_bp", "_bs", "_ap", "_as", "_readable")
 
 
 def filter_valid_books(parsed_ok: DataFrame) -> DataFrame:

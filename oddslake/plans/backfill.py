@@ -33,7 +33,7 @@ def backfill_trade_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Store the live feed's trades, then fill the hours it missed from the
     historical fills; returns the trades added by the backfill."""
     wh = Warehouse.fresh(spark)
-    index = mk.market_token_index(load(spark, root, "market_versions"))
+    index = wh.lookup(mk.market_token_index(load(spark, root, "market_versions")), "token_index")
     live = tr.canonicalize_live_trades(scan_live_events(load(spark, root, "live_trade_events")), index, on_invalid="drop")
     wh.append_facts(conform_trades(live, SNAPSHOT_CLOCK), TRADES_TABLE)
     fills = scan_trades(load(spark, root, "trades_raw"))

@@ -47,6 +47,7 @@ def import_book_lines(wh: Warehouse, lines: DataFrame, index: DataFrame, ingeste
     With ``resume``, files already in the ledger are skipped.  Returns the
     staged outcome rows of this run.
     """
+    index = wh.lookup(index, "token_index")
     if index.isEmpty():
         raise RuntimeError("the market token index is empty; import markets first")
     if resume and wh.exists(FILES_DONE_TABLE):

@@ -148,6 +148,16 @@ class Warehouse:
         df.write.format("parquet").saveAsTable(self.name(name))
         return name
 
+    def lookup(self, df: DataFrame, table: str) -> DataFrame:
+        """A lookup side (such as the token index) stored once and read back.
+
+        A grouped or joined frame is estimated at the size of its inputs; read
+        back from its own files its estimate is its stored size, so a small
+        side is seen to be small and is broadcast, and the work behind it
+        runs once per job instead of once per join.
+        """
+        return self.read(self.stage(df, table))
+
     def drop_staging(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(name)}")
 
