@@ -15,6 +15,11 @@ def strip_space(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_SPACE, "")
 
 
+def has_text(col: Column) -> Column:
+    """True when the text holds a character that :func:`strip_space` keeps."""
+    return col.rlike(r"(?U)[^\s\x1c-\x1f]")
+
+
 def normalized_side(col: Column) -> Column:
     """Taker direction trimmed and upper-cased."""
     return F.upper(strip_space(col))

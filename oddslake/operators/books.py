@@ -71,9 +71,9 @@ def parse_book_lines(lines: DataFrame) -> DataFrame:
     ts_plain = F.try_variant_get(F.col("_v"), "$.timestamp", "string")
     fractional = F.schema_of_variant(ts_value).startswith("DECIMAL") & ~ts_plain.contains(".")
     ts_text = F.when(ok, F.when(fractional, F.concat(ts_plain, F.lit(".0"))).otherwise(ts_plain))
-    return parsed.select(
-        "file_path",
-        "line_no",
+    row = F.struct(
+        F.col("file_path"),
+        F.col("line_no"),
         status.alias("status"),
         field("$.market", "string").alias("market"),
         field("$.asset_id", "string").alias("asset_id"),
@@ -81,6 +81,11 @@ def parse_book_lines(lines: DataFrame) -> DataFrame:
         field("$.bids", LEVELS).alias("bids"),
         field("$.asks", LEVELS).alias("asks"),
     )
+    # The fields leave through a generator (one struct per line).  A filter
+    # on them then runs above the parse; through a plain projection the
+    # optimizer would rewrite it into the parse expressions themselves and
+    # parse every line once more per filter.
+    return parsed.select(F.inline(F.array(row)))
 
 
 def non_object_lines(lines: DataFrame) -> DataFrame:
@@ -216,6 +221,26 @@ def with_book_metrics(parsed: DataFrame, depth_pct: float = bf.DEPTH_PCT) -> Dat
     return out.drop("_bp", "_bs", "_ap", "_as", "_readable")
 
 
+def book_passes() -> Column:
+    """True for a book with both sides non-empty, every level readable and
+    ``0 < best_bid < best_ask``; the complement of ``book_reason``.
+
+    Stated directly on the levels so that a filter on valid books stays a
+    small expression below the metric projection, rather than a copy of the
+    whole reason chain pushed under it.
+    """
+    nonempty = (F.size("bids") > 0) & (F.size("asks") > 0)
+    readable = bf.levels_readable(F.col("bids")) & bf.levels_readable(F.col("asks"))
+    bid = bf.best_bid(bf.prices(F.col("bids")))
+    ask = bf.best_ask(bf.prices(F.col("asks")))
+    return F.coalesce(nonempty & readable & (bid > 0) & (ask > 0) & (ask > bid), F.lit(False))
+
+
+def valid_books(parsed_ok: DataFrame, depth_pct: float = bf.DEPTH_PCT) -> DataFrame:
+    """Books that pass every content check, with their metrics."""
+    return with_book_metrics(parsed_ok.filter(book_passes()), depth_pct)
+
+
 def filter_valid_books(parsed_ok: DataFrame) -> DataFrame:
     """Per ``ok`` line: the first of ``empty_side``, ``bad_level``, ``bad_top``."""
     return with_book_metrics(parsed_ok).select("file_path", "line_no", F.col("book_reason").alias("reject_reason"))

@@ -114,7 +114,7 @@ def _ok_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _valid_books(spark: SparkSession, root: str) -> DataFrame:
-    return bk.with_book_metrics(_ok_lines(spark, root)).filter(F.col("book_reason").isNull())
+    return bk.valid_books(_ok_lines(spark, root))
 
 
 def load_books(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddslake.functions.joins import small_side
-from oddslake.functions.text import strip_space
+from oddslake.functions.text import has_text, strip_space
 
 BOOK_SUFFIX = ".jsonl.zst"
 
@@ -48,8 +48,10 @@ def scan_book_lines(lines: DataFrame, root: str = "orderbook/", limit_files: int
     if limit_files and limit_files > 0:
         chosen = first_files(picked, limit_files)
         picked = picked.join(small_side(chosen), "file_path", "left_semi")
-    trimmed = picked.select("file_path", "line_no", strip_space(F.col("line")).alias("line"))
-    return trimmed.filter(F.length("line") > 0)
+    # Blank lines are found on the raw text, so the filter reaches the scan
+    # without a second trim of every line.
+    picked = picked.filter(has_text(F.col("line")))
+    return picked.select("file_path", "line_no", strip_space(F.col("line")).alias("line"))
 
 
 def _local_or_uri(path: str) -> str:
