@@ -31,11 +31,15 @@ def live_coverage(live: DataFrame, bucket: str = "hour") -> DataFrame:
     return live.select(F.date_trunc(bucket, F.col("timestamp")).alias("bucket_start")).distinct()
 
 
-def gap_fills(live: DataFrame, historical: DataFrame, bucket: str = "hour") -> DataFrame:
+def gap_fills(live: DataFrame, historical: DataFrame, bucket: str = "hour", covered: DataFrame | None = None) -> DataFrame:
     """Historical trades inside buckets the live feed missed and whose
     transaction the live table does not already hold, in the historical
-    frame's own columns."""
-    covered = small_side(live_coverage(live, bucket))
+    frame's own columns.
+
+    ``covered`` may pass :func:`live_coverage` already stored, so that its
+    size is known before the join is planned.
+    """
+    covered = small_side(live_coverage(live, bucket) if covered is None else covered)
     in_gap = historical.join(
         covered, F.date_trunc(bucket, historical["timestamp"]) == covered["bucket_start"], "left_anti"
     )

@@ -23,7 +23,8 @@ def backfill_trades(wh: Warehouse, historical: DataFrame, bucket: str = "hour",
     they go into; returns the staged fills.
     """
     live = wh.read(table)
-    staged = wh.stage(bf.gap_fills(live, historical, bucket).select(TRADE_COLUMNS), table + "_backfill")
+    covered = wh.lookup(bf.live_coverage(live, bucket), "live_coverage")
+    staged = wh.stage(bf.gap_fills(live, historical, bucket, covered).select(TRADE_COLUMNS), table + "_backfill")
     fills = wh.read(staged)
     wh.append_facts(fills, table)
     return fills
