@@ -40,7 +40,7 @@ def _rows(rng, n, hashes):
 
 def test_matches_brute_force(spark):
     rng = random.Random(7)
-    hashes = [f"0x{i:04x}" for i in range(40)]
+    hashes = [f"0x{i:04x}" for i in range(40)]  # transaction hashes made up for the test
     live = _rows(rng, 30, hashes)
     historical = _rows(rng, 400, hashes)
     # Odd rows: a repeated fill, a fill on an hour edge, a null hash.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from oddslake.operators import books as bk
 
+# Market and token ids made up for the tests.
 MARKET, YES, NO = "0xM", "111", "222"
 TS_MS = 1735732800000
 

@@ -12,6 +12,7 @@ from oddslake.functions import trades as tf
 from oddslake.functions.text import normalized_side
 from oddslake.operators import trades as tr
 
+# Market, token and transaction ids made up for the tests.
 COND, YES, NO = "0xCOND", "0xAAAA", "0xBBBB"
 TS = datetime(2025, 1, 1, 12, tzinfo=timezone.utc)
 
