@@ -109,6 +109,12 @@ def token_index(spark: SparkSession, root: str) -> DataFrame:
     return mk.market_token_index(load(spark, root, "market_versions"))
 
 
+def stored_token_index(spark: SparkSession, root: str) -> DataFrame:
+    """The token index written once to a fresh warehouse and read back, so a
+    join to all book lines sees its stored size and broadcasts it."""
+    return Warehouse.fresh(spark).lookup(token_index(spark, root), "token_index")
+
+
 def _ok_lines(spark: SparkSession, root: str) -> DataFrame:
     return bk.parse_book_lines(book_lines(spark, root)).filter(F.col("status") == "ok")
 
@@ -154,7 +160,7 @@ def validate_book_envelope(spark: SparkSession, root: str) -> DataFrame:
 def join_books_markets(spark: SparkSession, root: str) -> DataFrame:
     """Market lookup of every book with a valid envelope."""
     env = bk.validate_book_envelope(_ok_lines(spark, root)).filter(F.col("reject_reason").isNull())
-    return bk.join_books_markets(env, token_index(spark, root))
+    return bk.join_books_markets(env, stored_token_index(spark, root))
 
 
 def parse_book_levels(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +218,7 @@ def book_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def book_import_audit(spark: SparkSession, root: str) -> DataFrame:
     """Outcome counts of every non-blank line of one import."""
-    index = token_index(spark, root)
+    index = stored_token_index(spark, root)
     lines = book_lines(spark, root)
     labelled = label_lines(lines, index)
     outcome = F.coalesce(F.col("reject_reason"), F.lit("accepted"))
