@@ -37,11 +37,11 @@ def test_counts_equal_plain_python(spark):
 
 
 def test_documents_of_boilerplate_are_rejected_and_copies_are_not(spark):
-    menu = [" ".join(story(1000 + i, 20)) for i in range(6)]
+    menu = [" ".join(story(1000 + i, 40)) for i in range(2)]
     shells = ["\n".join([*menu, " ".join(story(i, 10))]) for i in range(240)]
     pages = ["\n".join([menu[0], *(" ".join(story(100 * i + k, 25)) for k in range(5))]) for i in range(60)]
     copied = ["\n".join(" ".join(story(90_000 + k, 25)) for k in range(5))] * 100
-    rows = line_quality.judge(frame(spark, shells + pages + copied, ["one"] * 400)).collect()
+    rows = line_quality.judge(frame(spark, shells + pages + copied, ["one"] * 400), host_share=0.01, host_documents=10).collect()
     assert {r["doc_id"] for r in rows if r["kept"]} == set(range(240, 400))
     other = line_quality.judge(frame(spark, shells, [f"host{i}" for i in range(240)])).collect()
     assert all(r["kept"] for r in other)
