@@ -17,6 +17,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 
+import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Texts are split by this pattern, and each match is encoded by itself.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces and token pairs that a task remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,6 +45,11 @@ class BytePairs:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
         self.split = regex.compile(PIECES)
+        # Finds all tokens that end at each position; bytes stand as Latin-1.
+        self.finder = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self.finder.add_word(token.decode("latin-1"), (rank, len(token)))
+        self.finder.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
         self.pieces: dict[str, tuple[int, ...]] = {}
 
@@ -65,14 +71,15 @@ class BytePairs:
     def extend(self, data: bytes, last: list[int]) -> list[int]:
         """Fill in the last token of each prefix of ``data`` beyond those in
         ``last``; entry i belongs to the prefix of i + 1 bytes."""
-        for end in range(len(last) + 1, len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = self.ranks.get(data[start:end])
-                if token is not None and (start == 0 or self.valid_pair(last[start - 1], token)):
-                    last.append(token)
-                    break
-            else:
-                raise ValueError("the vocabulary lacks a single byte")
+        known = len(last)
+        begin = max(0, known + 1 - self.longest)
+        for at, (token, length) in self.finder.iter(data[begin:].decode("latin-1")):
+            end = begin + at
+            if end == known and (end + 1 == length or self.pairs.get((last[end - length], token)) or self.valid_pair(last[end - length], token)):
+                last.append(token)
+                known += 1
+        if known < len(data):
+            raise ValueError("the vocabulary lacks a single byte")
         return last
 
     def edit(self, old: bytes, last: list[int], new: bytes) -> list[int]:
