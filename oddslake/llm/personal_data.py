@@ -48,7 +48,10 @@ NUMBER = re.compile(rf"\b(?:(plus)[ ,-]+)?((?:{SPELLED})(?:[ ,-]+(?:{SPELLED})){
 AT = r"[ ]?[(\[{<][ ]?(?:at|@)[ ]?[)\]}>][ ]?"
 DOT = r"[ ]?[(\[{<][ ]?(?:dot|punkt|point|punto|\.)[ ]?[)\]}>][ ]?"
 SIGN = re.compile(rf"(?P<at>{AT})|(?P<dot>{DOT})", re.I)
-SPOKEN = re.compile(r"(?<=[A-Za-z0-9])(?P<at> at )(?=[A-Za-z0-9-]+(?: dot |\.)[A-Za-z0-9-]+)|(?<=[A-Za-z0-9])(?P<dot> dot )(?=[A-Za-z0-9-])", re.I)
+# Spoken signs count only before one of these endings, as in "at host dot com".
+ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|us|de|fr|es"
+REST = rf"(?:[A-Za-z0-9-]+ dot )*(?:{ENDINGS})\b"
+SPOKEN = re.compile(rf"(?<=[A-Za-z0-9])(?:(?P<at> at )(?=[A-Za-z0-9-]+ dot {REST})|(?P<dot> dot )(?={REST}))", re.I)
 UNUSUAL = re.compile(r"[­Ͱ-ӿԀ-ԯ٠-٩۰-۹०-९​-‍⁠﻿！-～]")
 HINTS = re.compile(r"[(\[{<] ?(?:at|dot|@|\.|punkt|point|punto) ?[)\]}>]| dot ", re.I)
 

@@ -43,7 +43,8 @@ def test_disguised_data_maps_back_to_the_source():
         ("pay with four one one one one one one one one one one one one one one one please", "card", "four" + " one" * 15),
     ]
     for text, kind, part in cases:
-        assert [text[a:b] for a, b in pd.all_spans(text)[1][kind]] == [part], text
+        base, every = pd.all_spans(text)
+        assert [text[a:b] for a, b in every[kind] if (a, b) not in base[kind]] == [part], text
     for clean in ["Look at the dot on the map.", "Meet at noon. One two three.", "Страница 12", "see README.md at once", "f(.) and x[.]"]:
         assert not any(pd.all_spans(clean)[1].values()), clean
 
