@@ -13,7 +13,6 @@ the session's program and sent to the tasks.
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 from collections.abc import Iterator
 
