@@ -17,13 +17,13 @@ DEPTH_PCT = 0.05
 # A decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.
 DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-DECIMAL_TEXT = "^" + DECIMAL + "$"
 
 # The texts of one list are checked as one joined string: items joined by
 # SEP, a null item written as NULL_MARK (which no decimal contains).
 SEP = "\u0001"
 NULL_MARK = "\u0002"
-_JOINED_DECIMALS = "^" + DECIMAL + "(" + SEP + DECIMAL + ")*$"
+VALID_MARK = "\u0003"
+_WHOLE_ITEM = "(?<![^" + SEP + "])(?:" + DECIMAL + ")(?![^" + SEP + "])"
 
 _INF = float("inf")
 
@@ -32,12 +32,13 @@ def texts_decimal(texts: Column) -> Column:
     """True when every item of an ``array<string>`` is a decimal text; true
     for an empty list and null for a null one.
 
-    One regular-expression match over the joined list instead of one per
-    item; the separator count rules out an item that itself holds SEP.
+    One pass over the joined list instead of one match per item: every item
+    that is a decimal becomes VALID_MARK, and nothing else may be left.  The
+    pass handles one item at a time, so lists can have any length.
     """
     joined = F.array_join(texts, SEP, NULL_MARK)
-    seps = F.length(joined) - F.length(F.replace(joined, F.lit(SEP), F.lit("")))
-    whole = joined.rlike(_JOINED_DECIMALS) & (seps == F.size(texts) - F.lit(1))
+    marked = F.concat(F.regexp_replace(joined, _WHOLE_ITEM, VALID_MARK), F.lit(SEP))
+    whole = ~joined.contains(VALID_MARK) & (marked == F.repeat(F.lit(VALID_MARK + SEP), F.size(texts)))
     return F.when(texts.isNull(), F.lit(None).cast("boolean")).when(F.size(texts) == 0, F.lit(True)).otherwise(whole)
 
 

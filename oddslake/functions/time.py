@@ -36,7 +36,7 @@ def epoch_millis_text(text: Column) -> Column:
     Returns the UTC instant, or null unless the text is an optional minus
     sign and digits only, naming an instant in the years 1 to 9999.
     """
-    digits = text.rlike(r"^-?[0-9]{1,19}$")
+    digits = text.rlike(r"^-?[0-9]+\z")
     ms = F.when(digits, text.try_cast("bigint"))
     in_range = (ms >= F.lit(MIN_EPOCH_MS)) & (ms < F.lit(END_EPOCH_MS))
     return F.when(in_range, F.timestamp_millis(ms))

@@ -41,7 +41,18 @@ METRIC_COLUMNS = [
 
 
 def _json(line: Column) -> Column:
-    return F.try_parse_json(line)
+    """The line as first item of a JSON array that ends in a marker.
+
+    The parser ignores text after a complete value.  Inside the array such
+    text is an error, or it takes the marker's place (see ``_one_value``).
+    """
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"end"]')))
+
+
+def _one_value(wrapped: Column) -> Column:
+    """Whether the wrapped line is exactly one JSON value."""
+    marker = F.try_variant_get(wrapped, "$[1]", "string") == F.lit("end")
+    return F.coalesce(marker, F.lit(False)) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
 
 
 def parse_book_lines(lines: DataFrame) -> DataFrame:
@@ -55,21 +66,21 @@ def parse_book_lines(lines: DataFrame) -> DataFrame:
     v = _json(F.col("line"))
     parsed = lines.select("file_path", "line_no", "line", v.alias("_v"))
     status = (
-        F.when(F.col("_v").isNull(), F.lit("bad_json"))
+        F.when(~_one_value(F.col("_v")), F.lit("bad_json"))
         .when(F.col("line").startswith("{"), F.lit("ok"))
         .otherwise(F.lit("not_object"))
     )
     ok = status == F.lit("ok")
 
     def field(path: str, kind: str) -> Column:
-        return F.when(ok, F.try_variant_get(F.col("_v"), path, kind))
+        return F.when(ok, F.try_variant_get(F.col("_v"), path.replace("$", "$[0]"), kind))
 
     # A JSON number with a fraction is held as a DECIMAL even when the
     # fraction is zero; keep its fractional form so that it is not taken
-    # for an integer.
-    ts_value = F.try_variant_get(F.col("_v"), "$.timestamp", "variant")
-    ts_plain = F.try_variant_get(F.col("_v"), "$.timestamp", "string")
-    fractional = F.schema_of_variant(ts_value).startswith("DECIMAL") & ~ts_plain.contains(".")
+    # for an integer.  Integers beyond 18 digits are DECIMALs too.
+    ts_value = F.try_variant_get(F.col("_v"), "$[0].timestamp", "variant")
+    ts_plain = F.try_variant_get(F.col("_v"), "$[0].timestamp", "string")
+    fractional = F.schema_of_variant(ts_value).startswith("DECIMAL") & ~ts_plain.contains(".") & (F.length(ts_plain) <= 18)
     ts_text = F.when(ok, F.when(fractional, F.concat(ts_plain, F.lit(".0"))).otherwise(ts_plain))
     row = F.struct(
         F.col("file_path"),
@@ -94,7 +105,7 @@ def non_object_lines(lines: DataFrame) -> DataFrame:
     Only lines not starting with ``{`` are parsed, so this pass is cheap.
     """
     candidates = lines.filter(~F.col("line").startswith("{"))
-    return candidates.filter(_json(F.col("line")).isNotNull()).select("file_path", "line_no")
+    return candidates.filter(_one_value(_json(F.col("line")))).select("file_path", "line_no")
 
 
 def quarantine_bad_files(lines: DataFrame) -> DataFrame:
@@ -108,7 +119,7 @@ def quarantine_bad_files(lines: DataFrame) -> DataFrame:
         "file_path",
         "line_no",
         F.when(
-            ~F.col("line").startswith("{") & _json(F.col("line")).isNotNull(), F.col("line_no")
+            ~F.col("line").startswith("{") & _one_value(_json(F.col("line"))), F.col("line_no")
         ).alias("_bad"),
     )
     per_file = flagged.groupBy("file_path").agg(

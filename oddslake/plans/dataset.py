@@ -26,6 +26,12 @@ def path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def stream_path(root: str, table: str) -> str:
+    """The table for a file stream, which takes a single file only by a
+    pattern; this one matches the table's own path, file or folder."""
+    return f"{path(root, table)[:-1]}[t]"
+
+
 def load(spark: SparkSession, root: str, table: str) -> DataFrame:
     prepare(spark)
     return spark.read.parquet(path(root, table))

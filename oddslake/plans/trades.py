@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddslake.operators import trades as tr
@@ -39,21 +39,20 @@ def outcome_counts(outcomes: DataFrame, column: str, labels: tuple[str, ...], co
 def import_trade_rows(wh: Warehouse, fills: DataFrame, markets: DataFrame, now) -> None:
     """Validate, canonicalize and append fills; quarantine the rejects.
 
-    Fills are labelled by one broadcast join; rejects go to the quarantine
-    table and accepted rows to the month-partitioned trades table.  Counts
-    per reason are observed during the trades write and kept in
-    ``wh.metrics['trade_outcomes']``.
+    Fills are labelled once and staged; rejects go to the quarantine table
+    and accepted rows to the month-partitioned trades table.  Counts per
+    reason, and the trades table's total afterwards, are kept in
+    ``wh.metrics['trade_outcomes']`` and ``wh.metrics['trade_rows']``.
     """
-    labelled = tr.label_trades(fills, markets)
+    labelled = wh.read(wh.stage(tr.label_trades(fills, markets), "labelled_fills"))
     wh.append_rows(tr.trade_rejects(labelled), TRADE_REJECTS_TABLE)
-    observation = Observation("trade_outcomes")
-    observed = labelled.observe(
-        observation,
+    counts = labelled.agg(
         *[F.count_if(F.col("reject_reason") == F.lit(r)).alias(r) for r in tr.TRADE_REASONS],
         F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
     )
-    wh.append_facts(tr.trade_rows(observed, now), TRADES_TABLE)
-    wh.metrics["trade_outcomes"] = observation.get
+    wh.append_facts(tr.trade_rows(labelled, now), TRADES_TABLE)
+    wh.metrics["trade_outcomes"] = counts.first().asDict()
+    wh.metrics["trade_rows"] = wh.read(TRADES_TABLE).count()
 
 
 def load_trades(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame]:

@@ -16,6 +16,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A JSON object that repeats a key is valid; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # A fused stage whose generated method is too large for the JVM's JIT
     # (8000 bytes of bytecode) runs interpreted; above this size Spark
     # compiles the stage's operators separately instead.  The book metric

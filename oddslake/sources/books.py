@@ -114,7 +114,7 @@ def decompress_files(batches):
                                             "line": out_lines, "file_error": None})
                         out_paths, out_nos, out_lines = [], [], []
             except Exception as exc:  # any codec, encoding or I/O failure fails the file
-                error = f"{type(exc).__name__}: {exc}"[:500]
+                error = f"{type(exc).__name__}: {exc}"
             if out_nos:
                 yield pd.DataFrame({"file_path": out_paths, "line_no": out_nos,
                                     "line": out_lines, "file_error": None})
