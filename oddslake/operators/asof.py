@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddslake.functions.joins import small_side
+
 KEYS = ["condition_id", "asset_id"]
 
 SNAPSHOT_VALUES = [
@@ -40,6 +42,8 @@ def asof_join_snapshots(
     Returns every epoch row (repeats kept) with ``snapshot_ts`` and the
     matched snapshot's metrics, null when no snapshot is at or before it.
     """
+    # Snapshots of tokens that nobody asks for stay out of the shuffles.
+    snapshots = snapshots.join(small_side(epochs.select(KEYS).distinct()), KEYS, "left_semi")
     tie_order = ["is_yes"] + SNAPSHOT_VALUES + ["ingested_at"]
     snap = F.struct(
         F.col("timestamp").alias("snapshot_ts"),

@@ -99,15 +99,6 @@ def parse_book_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(F.inline(F.array(row)))
 
 
-def non_object_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are valid JSON but not an object (such as ``null`` or ``42``).
-
-    Only lines not starting with ``{`` are parsed, so this pass is cheap.
-    """
-    candidates = lines.filter(~F.col("line").startswith("{"))
-    return candidates.filter(_one_value(_json(F.col("line")))).select("file_path", "line_no")
-
-
 def quarantine_bad_files(lines: DataFrame) -> DataFrame:
     """Per-file health: ``file_path, status, line_count, first_bad_line``.
 
@@ -133,11 +124,6 @@ def quarantine_bad_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def failed_files(lines: DataFrame) -> DataFrame:
-    """Paths of the files that must be discarded whole."""
-    return non_object_lines(lines).select("file_path").distinct()
-
-
 def envelope_reason(parsed: DataFrame) -> Column:
     """``missing_field`` or ``bad_timestamp`` of an ``ok`` line, else null."""
     missing = (
@@ -273,26 +259,19 @@ def join_books_markets(envelopes: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def label_books(lines: DataFrame, index: DataFrame, failed: DataFrame | None, depth_pct: float = bf.DEPTH_PCT) -> DataFrame:
+def label_books(lines: DataFrame, index: DataFrame, depth_pct: float = bf.DEPTH_PCT) -> DataFrame:
     """Every line with its first reject reason, and metrics when accepted.
 
-    ``failed`` lists the paths of files to discard whole (see
-    :func:`failed_files`); pass a broadcastable frame.
+    ``status`` is kept for :func:`discard_failed_files`, which finds the
+    files to discard whole among the labelled lines.
     """
     parsed = parse_book_lines(lines)
-    if failed is not None:
-        marks = failed.select(F.col("file_path").alias("_failed_path"))
-        parsed = parsed.join(marks, F.col("file_path") == F.col("_failed_path"), "left")
-        in_failed = F.col("_failed_path").isNotNull()
-    else:
-        in_failed = F.lit(False)
     side = small_side(index.select(F.col("condition_id").alias("_cid"), "yes_token"))
     parsed = parsed.join(side, F.col("market") == F.col("_cid"), "left")
     parsed = with_book_metrics(parsed, depth_pct)
     ok = F.col("status") == F.lit("ok")
     env = envelope_reason(parsed)
     reason = first_reason(
-        (in_failed, "failed_file"),
         (~ok, "bad_json"),
         (env == F.lit("missing_field"), "missing_field"),
         (F.col("_cid").isNull(), "unknown_market"),
@@ -303,6 +282,7 @@ def label_books(lines: DataFrame, index: DataFrame, failed: DataFrame | None, de
     return parsed.select(
         "file_path",
         "line_no",
+        "status",
         F.col("market").alias("condition_id"),
         "asset_id",
         F.coalesce(F.col("asset_id") == F.col("yes_token"), F.lit(False)).alias("is_yes"),
@@ -312,6 +292,18 @@ def label_books(lines: DataFrame, index: DataFrame, failed: DataFrame | None, de
     )
 
 
+def discard_failed_files(labelled: DataFrame) -> DataFrame:
+    """Labelled lines, with all lines of files that hold a JSON value other
+    than an object rejected as ``failed_file``.
+
+    Reads its input twice; store the labelled lines first.
+    """
+    failed = labelled.filter(F.col("status") == "not_object").select(F.col("file_path").alias("_failed")).distinct()
+    marked = labelled.join(small_side(failed), F.col("file_path") == F.col("_failed"), "left")
+    reason = F.when(F.col("_failed").isNotNull(), F.lit("failed_file")).otherwise(F.col("reject_reason"))
+    return marked.withColumn("reject_reason", reason).drop("_failed", "status")
+
+
 def snapshot_rows(labelled: DataFrame, ingested_at: Column) -> DataFrame:
     """Accepted labelled lines as stored snapshots."""
     accepted = labelled.filter(F.col("reject_reason").isNull())

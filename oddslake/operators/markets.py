@@ -10,7 +10,7 @@ arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddslake.functions.joins import small_side
@@ -96,6 +96,21 @@ def markets_latest(versions: DataFrame) -> DataFrame:
     return latest_versions(versions).withColumnRenamed("updated_at", "last_updated_at")
 
 
+def market_history(versions: DataFrame) -> DataFrame:
+    """What was known of each market, and from when until when.
+
+    A version holds from its ``updated_at`` until the market's next one.
+    """
+    chosen = versions.groupBy("condition_id", "updated_at").agg(F.max(version_rank()).alias("_win"))
+    following = Window.partitionBy("condition_id").orderBy("updated_at")
+    return chosen.select(
+        "condition_id",
+        *[F.col("_win")[c].alias(c) for c in MARKET_VALUE_COLUMNS],
+        F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(following).alias("valid_to"),
+    )
+
+
 def market_token_index(versions: DataFrame) -> DataFrame:
     """``condition_id -> (yes_token, no_token)`` from the latest versions.
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddslake.operators import backfill as bf
 from oddslake.operators import markets as mk
 from oddslake.operators import trades as tr
 from oddslake.plans.dataset import SNAPSHOT_CLOCK, load
 from oddslake.plans.trades import TRADES_TABLE
-from oddslake.plans.warehouse import Warehouse
+from oddslake.plans.warehouse import LOAD, Warehouse, new_load
 from oddslake.schemas import TRADE_COLUMNS, conform_trades
 from oddslake.sources.markets import scan_markets
 from oddslake.sources.trades import scan_live_events, scan_trades
@@ -18,16 +19,16 @@ from oddslake.sources.trades import scan_live_events, scan_trades
 def backfill_trades(wh: Warehouse, historical: DataFrame, bucket: str = "hour", table: str = TRADES_TABLE) -> DataFrame:
     """Append to ``table`` the historical trades the live feed missed.
 
-    ``historical`` holds canonical trades in the stored schema.  The fills
-    are staged before the append, since they are computed from the table
-    they go into; returns the staged fills.
+    ``historical`` holds canonical trades in the stored schema.  Returns the
+    added trades, read back from the table.
     """
+    load = new_load("backfill")
     live = wh.read(table)
-    covered = wh.lookup(bf.live_coverage(live, bucket), "live_coverage")
-    staged = wh.stage(bf.gap_fills(live, historical, bucket, covered).select(TRADE_COLUMNS), table + "_backfill")
-    fills = wh.read(staged)
-    wh.append_facts(fills, table)
-    return fills
+    with wh.staged(bf.live_coverage(live, bucket), "live_coverage") as covered:
+        # Staged, since they are computed from the table they go into.
+        with wh.staged(bf.gap_fills(live, historical, bucket, covered).select(TRADE_COLUMNS), "gap_fills") as fills:
+            wh.append_facts(fills, table, load)
+    return wh.read(table).filter(F.col(LOAD) == load).select(TRADE_COLUMNS)
 
 
 def backfill_trade_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -7,89 +7,119 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddslake.functions.text import has_text, strip_space
 from oddslake.operators import asof as asof_ops
 from oddslake.operators import books as bk
 from oddslake.operators import markets as mk
 from oddslake.operators import sampling
-from oddslake.plans.dataset import BOOK_ROOT, SNAPSHOT_CLOCK, load
+from oddslake.plans.dataset import BOOK_ARCHIVE, BOOK_ROOT, SNAPSHOT_CLOCK, load
 from oddslake.plans.trades import outcome_counts
-from oddslake.plans.warehouse import MONTH, Warehouse
+from oddslake.plans.warehouse import MONTH, Warehouse, new_load
 from oddslake.schemas import SNAPSHOT_COLUMNS
-from oddslake.sources.books import book_file_pattern, scan_book_lines
+from oddslake.sources.books import (
+    FILE_LINES_DDL, book_file_pattern, decompress_files, lines_of_readable_files, scan_book_lines,
+)
 
 SNAPSHOTS_TABLE = "orderbook_snapshots"
 BOOK_REJECTS_TABLE = "book_rejects"
 FILES_DONE_TABLE = "book_files_done"
 BOOK_OUTCOMES = ("accepted",) + bk.BOOK_REASONS
 
-# Most failed files a job marks with a broadcast; beyond it, a shuffle join.
-FAILED_FILES_BROADCAST_ROWS = 2_000_000
 
-
-def failed_file_marks(lines: DataFrame) -> DataFrame:
-    """Failed file paths, materialized in the shared checkpoint folder and
-    broadcast only when their counted number is within bounds."""
-    failed = bk.failed_files(lines).checkpoint(eager=True)
-    n = failed.count()
-    return F.broadcast(failed) if n <= FAILED_FILES_BROADCAST_ROWS else failed
-
-
-def label_lines(lines: DataFrame, index: DataFrame) -> DataFrame:
-    return bk.label_books(lines, index, failed_file_marks(lines))
-
-
-def import_book_lines(wh: Warehouse, lines: DataFrame, index: DataFrame, ingested_at: Column, resume: bool = False) -> DataFrame:
+def import_book_lines(
+    wh: Warehouse,
+    lines: DataFrame,
+    index: DataFrame,
+    ingested_at: Column,
+    resume: bool = False,
+    job: str = "books",
+    batch: int | None = None,
+    files: DataFrame | None = None,
+) -> str:
     """Check every line, quarantine rejects and append accepted snapshots.
 
     Refuses to start with an empty token index.  Lines are parsed once into
-    a staged outcome table (reason plus metrics, not the raw text); the
-    quarantine, the snapshot append and the per-file ledger all read it.
-    With ``resume``, files already in the ledger are skipped.  Returns the
-    staged outcome rows of this run.
+    staged outcomes (reason and metrics, not the raw text), which the
+    quarantine, the snapshots and the file table are written from.
+
+    The file table comes last and marks the load as finished.  Whatever a
+    stopped run of the same ``job`` left without it is removed first, so each
+    line is stored once.  With ``resume``, finished files are skipped; a
+    ``batch`` number that is already finished is not loaded again.
+
+    ``files`` (``file_path, file_error``) lists the files read, if known, so
+    that empty and unreadable ones are recorded too.  Returns the load's id.
     """
-    index = wh.lookup(index, "token_index")
-    if index.isEmpty():
-        raise RuntimeError("the market token index is empty; import markets first")
+    load = new_load(job) if batch is None else f"{job}-{batch}"
+    finished = wh.loads(FILES_DONE_TABLE)
+    if load in finished:
+        return load
+    for table in (BOOK_REJECTS_TABLE, SNAPSHOTS_TABLE):
+        wh.drop_loads(table, {x for x in wh.loads(table) - finished if x.startswith(job + "-")})
     if resume and wh.exists(FILES_DONE_TABLE):
-        done = wh.read(FILES_DONE_TABLE).select("file_path")
-        lines = lines.join(done, "file_path", "left_anti")
-    labelled = label_lines(lines, index).withColumn("ingested_at", ingested_at.cast("timestamp"))
-    staged = wh.read(wh.stage(labelled, "book_outcomes"))
-    wh.append_rows(bk.book_rejects(staged), BOOK_REJECTS_TABLE, sort_by="file_path")
-    wh.append_facts(staged.filter(F.col("reject_reason").isNull()).select(SNAPSHOT_COLUMNS), SNAPSHOTS_TABLE)
-    ledger = staged.groupBy("file_path").agg(
-        F.count_if(F.col("reject_reason").isNull()).cast("bigint").alias("rows_written"),
-        F.count_if(F.col("reject_reason").isNotNull() & (F.col("reject_reason") != "failed_file")).cast("bigint").alias("lines_skipped"),
-        F.bool_or(F.col("reject_reason") == "failed_file").alias("failed"),
-    )
-    wh.append_rows(ledger, FILES_DONE_TABLE, sort_by="file_path")
-    return staged
-
+        lines = lines.join(wh.read(FILES_DONE_TABLE).select("file_path"), "file_path", "left_anti")
+    with wh.staged(index, "token_index") as stored_index:
+        if stored_index.isEmpty():
+            raise RuntimeError("the market token index is empty; import markets first")
+        labelled = bk.label_books(lines, stored_index).withColumn("ingested_at", ingested_at.cast("timestamp"))
+        with wh.staged(labelled, "book_outcomes") as staged:
+            outcomes = bk.discard_failed_files(staged)
+            wh.append_load(bk.book_rejects(outcomes), BOOK_REJECTS_TABLE, load)
+            wh.append_facts(outcomes.filter(F.col("reject_reason").isNull()).select(SNAPSHOT_COLUMNS), SNAPSHOTS_TABLE, load)
+            wh.append_load(file_results(outcomes, files), FILES_DONE_TABLE, load)
+    return load
+
+
+def import_book_files(
+    wh: Warehouse, files: DataFrame, index: DataFrame, ingested_at: Column, job: str = "book_files", batch: int | None = None
+) -> str:
+    """Decompress whole files and import their lines.
+
+    ``files`` has one row per file: its ``path`` and, unless it is to be read
+    from there, its ``content``.  The file table gets a row for every file,
+    with its counts or the reason why it failed; a file that can't be
+    decompressed or decoded contributes nothing.
+    """
+    tasks = wh.spark.sparkContext.defaultParallelism
+    rows = files.repartition(tasks, "path").mapInPandas(decompress_files, FILE_LINES_DDL)
+    with wh.staged(rows, "file_lines") as stored:
+        lines, status = lines_of_readable_files(stored)
+        texts = lines.filter(has_text(F.col("line"))).withColumn("line", strip_space(F.col("line")))
+        return import_book_lines(wh, texts, index, ingested_at, job=job, batch=batch, files=status.drop("decoded"))
 
-def audit_from_outcomes(staged: DataFrame, file_paths: DataFrame) -> DataFrame:
-    """Totals of one import: rows written, lines skipped, files done/failed.
 
-    One aggregation over the outcome rows and the listed files together;
-    blank lines count nowhere and lines of failed files are not skipped.
-    """
+def file_results(outcomes: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Rows written, lines skipped and the reason of failure, per file."""
     reason = F.col("reject_reason")
-    outcomes = staged.select(
-        F.when(reason.isNull(), 1).otherwise(0).alias("_written"),
-        F.when(reason.isNotNull() & (reason != "failed_file"), 1).otherwise(0).alias("_skipped"),
-        F.when(reason == "failed_file", F.col("file_path")).alias("_failed"),
-        F.lit(None).cast("string").alias("_file"),
+    counted = outcomes.groupBy("file_path").agg(
+        F.count_if(reason.isNull()).alias("rows_written"),
+        F.count_if(reason != "failed_file").alias("lines_skipped"),
+        F.max(F.when(reason == "failed_file", F.lit("a line holds a JSON value that is not an object"))).alias("failure"),
     )
-    files = file_paths.select(
-        F.lit(0).alias("_written"), F.lit(0).alias("_skipped"),
-        F.lit(None).cast("string").alias("_failed"), F.col("file_path").alias("_file"),
+    if files is None:
+        return counted
+    return files.join(counted, "file_path", "left").select(
+        "file_path",
+        F.coalesce("rows_written", F.lit(0).cast("bigint")).alias("rows_written"),
+        F.coalesce("lines_skipped", F.lit(0).cast("bigint")).alias("lines_skipped"),
+        F.coalesce("file_error", "failure").alias("failure"),
     )
-    totals = outcomes.unionByName(files).agg(
-        F.sum("_written").cast("bigint").alias("rows_written"),
-        F.sum("_skipped").cast("bigint").alias("lines_skipped"),
-        F.count_distinct("_file").cast("bigint").alias("_files"),
-        F.count_distinct("_failed").cast("bigint").alias("files_failed"),
+
+
+def import_totals(results: DataFrame, file_paths: DataFrame) -> DataFrame:
+    """Rows written, lines skipped, files done and files failed of an import.
+
+    ``file_paths`` are those of all files read, repeated or not; files with
+    only blank lines have no result and count as done.
+    """
+    totals = results.agg(
+        F.coalesce(F.sum("rows_written"), F.lit(0)).cast("bigint").alias("rows_written"),
+        F.coalesce(F.sum("lines_skipped"), F.lit(0)).cast("bigint").alias("lines_skipped"),
+        F.count("failure").alias("files_failed"),
     )
-    return totals.select(
+    read = file_paths.agg(F.count_distinct("file_path").alias("_files"))
+    # Both sides are a single row.
+    return totals.join(F.broadcast(read)).select(
         "rows_written", "lines_skipped", (F.col("_files") - F.col("files_failed")).alias("files_done"), "files_failed"
     )
 
@@ -123,14 +153,14 @@ def _valid_books(spark: SparkSession, root: str) -> DataFrame:
     return bk.valid_books(_ok_lines(spark, root))
 
 
-def load_books(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame]:
+def load_books(spark: SparkSession, root: str) -> Warehouse:
     wh = Warehouse.fresh(spark)
-    staged = import_book_lines(wh, book_lines(spark, root), token_index(spark, root), F.lit(SNAPSHOT_CLOCK))
-    return wh, staged
+    import_book_lines(wh, book_lines(spark, root), token_index(spark, root), F.lit(SNAPSHOT_CLOCK))
+    return wh
 
 
 def stored_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    wh, _ = load_books(spark, root)
+    wh = load_books(spark, root)
     return wh.read(SNAPSHOTS_TABLE).select(SNAPSHOT_COLUMNS)
 
 
@@ -204,38 +234,50 @@ def import_books(spark: SparkSession, root: str) -> DataFrame:
     return stored_snapshots(spark, root)
 
 
+def archived_files(files: DataFrame) -> DataFrame:
+    """``path`` and ``content`` of the snapshot files directly in the archive."""
+    wanted = files.filter(F.col("file_path").rlike(book_file_pattern(BOOK_ARCHIVE)))
+    return wanted.select(F.col("file_path").alias("path"), "content")
+
+
+def read_zst_book_files(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots imported straight from the archive's compressed files."""
+    wh = Warehouse.fresh(spark)
+    import_book_files(wh, archived_files(load(spark, root, "book_files")), token_index(spark, root), F.lit(SNAPSHOT_CLOCK))
+    return wh.read(SNAPSHOTS_TABLE).select(SNAPSHOT_COLUMNS)
+
+
 def write_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot table read back, with its ``yyyymm`` partition value."""
-    wh, _ = load_books(spark, root)
+    wh = load_books(spark, root)
     return wh.read(SNAPSHOTS_TABLE).select(*SNAPSHOT_COLUMNS, MONTH)
 
 
 def book_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine of refused lines with their first reason."""
-    wh, _ = load_books(spark, root)
+    wh = load_books(spark, root)
     return wh.read(BOOK_REJECTS_TABLE).select("file_path", "line_no", "reject_reason")
 
 
 def book_import_audit(spark: SparkSession, root: str) -> DataFrame:
     """Outcome counts of every non-blank line of one import."""
-    index = stored_token_index(spark, root)
-    lines = book_lines(spark, root)
-    labelled = label_lines(lines, index)
+    labelled = bk.label_books(book_lines(spark, root), stored_token_index(spark, root))
+    labelled = bk.discard_failed_files(Warehouse.fresh(spark).lookup(labelled, "book_outcomes"))
     outcome = F.coalesce(F.col("reject_reason"), F.lit("accepted"))
     return outcome_counts(labelled.select(outcome.alias("o")), "o", BOOK_OUTCOMES, "line_count")
 
 
 def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows written, lines skipped, files done and files failed."""
-    _, staged = load_books(spark, root)
+    wh = load_books(spark, root)
     raw = _raw_lines(spark, root)
     files = raw.filter(F.col("file_path").rlike(book_file_pattern(BOOK_ROOT)))
-    return audit_from_outcomes(staged, files)
+    return import_totals(wh.read(FILES_DONE_TABLE), files)
 
 
 def snapshots_in_range(spark: SparkSession, root: str) -> DataFrame:
     """Stored snapshots in [2025-01-31 18:00, 2025-02-01 06:00), month-pruned."""
-    wh, _ = load_books(spark, root)
+    wh = load_books(spark, root)
     start = datetime(2025, 1, 31, 18, tzinfo=timezone.utc)
     end = datetime(2025, 2, 1, 6, tzinfo=timezone.utc)
     return wh.read_range(SNAPSHOTS_TABLE, start, end).select(SNAPSHOT_COLUMNS)

@@ -2,8 +2,9 @@
 
 Raw inputs are the market scrape (``markets_raw``), the category table
 (``market_meta``), the market version log (``market_versions``), the fills
-scrape (``trades_raw``), order-book lines (``book_lines``), live fill
-events (``live_trade_events``) and wanted book instants
+scrape (``trades_raw``), order-book lines (``book_lines``), compressed
+order-book files (``book_files``), live fill events (``live_trade_events``,
+and ``outage_feed_events`` from a feed with outages) and wanted book instants
 (``market_epochs``).
 """
 
@@ -20,6 +21,7 @@ from oddslake.session import prepare
 SNAPSHOT_CLOCK = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 BOOK_ROOT = "orderbook/"
+BOOK_ARCHIVE = "book_archive/"
 
 
 def path(root: str, table: str) -> str:

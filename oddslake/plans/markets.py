@@ -28,11 +28,12 @@ def import_market_versions(wh: Warehouse, raw: DataFrame, meta: DataFrame, now)
 
     The table is append-only: versions already there are never touched, and
     the new rows win in the latest view because they carry the run clock.
+    The table's total afterwards is kept in ``wh.metrics['market_rows']``.
     """
     rows = mk.market_versions_from_scrape(scan_markets(raw), bind_meta(meta), now)
-    staged = wh.stage(rows, MARKETS_TABLE + "_import")
-    wh.append_rows(wh.read(staged), MARKETS_TABLE)
-    return wh.read(staged)
+    wh.append_rows(rows, MARKETS_TABLE)
+    wh.metrics["market_rows"] = wh.read(MARKETS_TABLE).count()
+    return rows
 
 
 def compact(wh: Warehouse) -> DataFrame:
@@ -78,6 +79,11 @@ def markets_latest(spark: SparkSession, root: str) -> DataFrame:
     return mk.markets_latest(load(spark, root, "market_versions"))
 
 
+def market_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every market's metadata with the time span in which it held."""
+    return mk.market_history(load(spark, root, "market_versions"))
+
+
 def market_token_index(spark: SparkSession, root: str) -> DataFrame:
     """``condition_id, yes_token, no_token`` from the latest versions."""
     return mk.market_token_index(load(spark, root, "market_versions"))
@@ -143,6 +149,14 @@ COMPACT_MARKETS_SQL = (
     + ") WHERE rn = 1"
 )
 
+MARKET_HISTORY_SQL = (
+    "SELECT condition_id, asset_ids, question, category, resolution_time, created_at, volume, neg_risk, active, "
+    "end_date_iso, updated_at AS valid_from, "
+    "lead(updated_at) OVER (PARTITION BY condition_id ORDER BY updated_at) AS valid_to FROM ("
+    + _RANKED_VERSIONS.format(source="market_versions").replace("PARTITION BY condition_id", "PARTITION BY condition_id, updated_at")
+    + ") WHERE rn = 1"
+)
+
 SCAN_MARKETS_CSV_SQL = (
     "SELECT id, condition_id, token1, token2, question, createdAt, closedTime, volume, neg_risk FROM markets_raw"
 )

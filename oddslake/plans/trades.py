@@ -44,14 +44,14 @@ def import_trade_rows(wh: Warehouse, fills: DataFrame, markets: DataFrame, now)
     reason, and the trades table's total afterwards, are kept in
     ``wh.metrics['trade_outcomes']`` and ``wh.metrics['trade_rows']``.
     """
-    labelled = wh.read(wh.stage(tr.label_trades(fills, markets), "labelled_fills"))
-    wh.append_rows(tr.trade_rejects(labelled), TRADE_REJECTS_TABLE)
-    counts = labelled.agg(
-        *[F.count_if(F.col("reject_reason") == F.lit(r)).alias(r) for r in tr.TRADE_REASONS],
-        F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
-    )
-    wh.append_facts(tr.trade_rows(labelled, now), TRADES_TABLE)
-    wh.metrics["trade_outcomes"] = counts.first().asDict()
+    with wh.staged(tr.label_trades(fills, markets), "labelled_fills") as labelled:
+        wh.append_rows(tr.trade_rejects(labelled), TRADE_REJECTS_TABLE)
+        counts = labelled.agg(
+            *[F.count_if(F.col("reject_reason") == F.lit(r)).alias(r) for r in tr.TRADE_REASONS],
+            F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
+        )
+        wh.append_facts(tr.trade_rows(labelled, now), TRADES_TABLE)
+        wh.metrics["trade_outcomes"] = counts.first().asDict()
     wh.metrics["trade_rows"] = wh.read(TRADES_TABLE).count()
 
 
@@ -175,15 +175,8 @@ def trades_in_range(spark: SparkSession, root: str) -> DataFrame:
 
 def rerun(wh: Warehouse, fills: DataFrame, markets: DataFrame, now) -> None:
     """Load fills again, replacing (not appending to) every month they touch."""
-    rows = tr.trade_rows(tr.label_trades(fills, markets), now)
-    staged = wh.stage(rows.withColumn(MONTH, (F.year("timestamp") * 100 + F.month("timestamp")).cast("int")), TRADES_TABLE)
-    try:
-        if wh.exists(TRADES_TABLE):
-            wh.overwrite_months(wh.read(staged), TRADES_TABLE)
-        else:
-            wh.append_facts(wh.read(staged).drop(MONTH), TRADES_TABLE)
-    finally:
-        wh.drop_staging(staged)
+    with wh.staged(tr.trade_rows(tr.label_trades(fills, markets), now), TRADES_TABLE) as rows:
+        wh.replace_months(rows, TRADES_TABLE)
 
 
 def import_historical(spark: SparkSession, root: str, markets: bool = True, trades: bool = True) -> DataFrame:

@@ -1,21 +1,24 @@
 """Stored tables: a Spark catalog database placed in the shared folder.
 
 Fact tables (trades, order-book snapshots) are managed Parquet tables
-partitioned by event month ``yyyymm``, range-partitioned on
-``(yyyymm, condition_id, timestamp)`` and sorted the same way within each
-file, so a hot market is spread over many files and every file is
-clustered for min/max data skipping.  The market version table is
-unpartitioned and sorted by ``condition_id``.
-
-Month partitions are removed with ``ALTER TABLE ... DROP PARTITION`` and
-rewritten with dynamic partition overwrite, so the catalog (not this code)
-manages the table's files.  Every rewrite is staged in a table of its own
-and verified before the stored table changes.
+partitioned by event month ``yyyymm`` and by ``load_id``, the write that
+brought the rows.  They are range-partitioned on ``(condition_id,
+timestamp)`` within these and sorted the same way within each file, so a hot
+market is spread over many files and every file is clustered for min/max
+data skipping.  The market version table is unpartitioned and sorted by
+``condition_id``.
+
+A load that is written again replaces its own partitions, so a job that
+stopped halfway is simply repeated.  Partitions are removed with ``ALTER
+TABLE ... DROP PARTITION`` and rewritten with dynamic partition overwrite, so
+the catalog (not this code) manages the table's files.  One writer at a time
+may work on a table.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +28,19 @@ from oddslake.functions.time import month_key
 from oddslake.session import prepare, shared_dir
 
 MONTH = "yyyymm"
-FACT_ORDER = [MONTH, "condition_id", "timestamp"]
+LOAD = "load_id"
+FACT_ORDER = [MONTH, LOAD, "condition_id", "timestamp"]
+
+# Longest file of a fact table, in rows; a task with more starts a new file.
+ROWS_PER_FILE = 5_000_000
+
+# A partition of a fact table: its month and its load.
+Part = tuple[int, str]
+
+
+def new_load(job: str) -> str:
+    """A fresh load id of a job; ids of one job start with its name."""
+    return f"{job}-{uuid.uuid4().hex[:12]}"
 
 
 class Warehouse:
@@ -61,12 +76,31 @@ class Warehouse:
             return self.spark.range(1).select(F.lit(0).cast("bigint").alias("row_count"))
         return self.read(table).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
 
-    def months(self, table: str) -> list[int]:
-        """Partition values of a fact table, from catalog metadata only."""
+    def _partition_values(self, table: str) -> list[dict[str, str]]:
+        """Partition values of a table, from catalog metadata only."""
         if not self.exists(table):
             return []
         rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        return sorted(int(r[0].split("=", 1)[1]) for r in rows)
+        return [dict(level.split("=", 1) for level in r[0].split("/")) for r in rows]
+
+    def parts(self, table: str) -> list[Part]:
+        """The month and load of every partition of a fact table."""
+        return sorted((int(v[MONTH]), v[LOAD]) for v in self._partition_values(table))
+
+    def months(self, table: str) -> list[int]:
+        return sorted({month for month, _ in self.parts(table)})
+
+    def loads(self, table: str) -> set[str]:
+        """Ids of the loads that a table partitioned by load holds."""
+        return {v[LOAD] for v in self._partition_values(table)}
+
+    def read_parts(self, table: str, parts: Iterable[Part]) -> DataFrame:
+        """The rows of the given partitions of a fact table."""
+        parts = list(parts)
+        return self.read(table).filter(
+            F.col(MONTH).isin(sorted({month for month, _ in parts}))
+            & F.concat_ws("/", MONTH, LOAD).isin([f"{month}/{load}" for month, load in parts])
+        )
 
     def read_range(self, table: str, start, end, ts: str = "timestamp") -> DataFrame:
         """Rows with ``start <= ts < end``, scanning only overlapping months.
@@ -85,59 +119,71 @@ class Warehouse:
 
     # -- writes ----------------------------------------------------------------
 
-    def _write(self, df: DataFrame, table: str, partitioned: bool, overwrite: bool = False) -> None:
-        if self.exists(table):
-            order = [f.name for f in self.read(table).schema.fields]
-            df.select(order).write.insertInto(self.name(table), overwrite=overwrite)
-        else:
-            writer = df.write.format("parquet").mode("overwrite" if overwrite else "append")
-            if partitioned:
-                writer = writer.partitionBy(MONTH)
-            writer.saveAsTable(self.name(table))
-
-    def append_facts(self, df: DataFrame, table: str) -> None:
-        """Append fact rows, creating the month-partitioned table if absent."""
-        staged = df.withColumn(MONTH, month_key(F.col("timestamp")))
-        clustered = staged.repartitionByRange(*FACT_ORDER).sortWithinPartitions(*FACT_ORDER)
-        self._write(clustered, table, partitioned=True)
+    def create(self, table: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Create an empty table with the columns of ``df`` if there is none.
+
+        Created before its first write, a table never appears half filled.
+        """
+        fields = [f for f in df.schema.fields if f.name not in partition_by] + [df.schema[c] for c in partition_by]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet {partitions}")
 
     def append_rows(self, df: DataFrame, table: str, sort_by: str = "condition_id") -> None:
         """Append rows to an unpartitioned table, sorted within each file."""
-        self._write(df.sortWithinPartitions(sort_by), table, partitioned=False)
-
-    @contextmanager
-    def _dynamic_overwrite(self):
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key, "static")
-        self.spark.conf.set(key, "dynamic")
+        self.create(table, df, [])
+        df.select(self.read(table).columns).sortWithinPartitions(sort_by).write.insertInto(self.name(table))
+
+    def overwrite_partitions(self, df: DataFrame, table: str, partition_by: list[str]) -> None:
+        """Replace exactly the partitions present in ``df``."""
+        self.create(table, df, partition_by)
+        conf, key = df.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+        before = conf.get(key, "static")
+        conf.set(key, "dynamic")
         try:
-            yield
+            rows = df.select(self.read(table).columns)
+            rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).insertInto(self.name(table), overwrite=True)
         finally:
-            self.spark.conf.set(key, before)
+            conf.set(key, before)
 
-    def overwrite_months(self, df: DataFrame, table: str) -> None:
-        """Replace exactly the month partitions present in ``df``."""
+    def _overwrite_facts(self, df: DataFrame, table: str) -> None:
         clustered = df.repartitionByRange(*FACT_ORDER).sortWithinPartitions(*FACT_ORDER)
-        with self._dynamic_overwrite():
-            self._write(clustered, table, partitioned=True, overwrite=True)
-
-    def write_by_partition(self, df: DataFrame, table: str, column: str, overwrite: bool) -> None:
-        """Append to, or overwrite exactly the ``column`` partitions present in
-        ``df`` of, a table partitioned by ``column``."""
-        if self.exists(table):
-            order = [f.name for f in self.read(table).schema.fields]
-            if overwrite:
-                with self._dynamic_overwrite():
-                    df.select(order).write.insertInto(self.name(table), overwrite=True)
-            else:
-                df.select(order).write.insertInto(self.name(table))
-        else:
-            cols = [c for c in df.columns if c != column] + [column]
-            df.select(cols).write.format("parquet").partitionBy(column).saveAsTable(self.name(table))
-
-    def drop_months(self, table: str, months: list[int]) -> None:
-        for m in months:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({MONTH}={int(m)})")
+        self.overwrite_partitions(clustered, table, [MONTH, LOAD])
+
+    def append_facts(self, df: DataFrame, table: str, load: str | None = None) -> None:
+        """Add fact rows as one load.
+
+        Rows that the table already has of this load are replaced, also in
+        months that ``df`` no longer touches.
+        """
+        load = load or new_load("append")
+        self.drop_loads(table, {load})
+        self._overwrite_facts(df.withColumns({MONTH: month_key(F.col("timestamp")), LOAD: F.lit(load)}), table)
+
+    def append_load(self, df: DataFrame, table: str, load: str) -> None:
+        """Add rows as one load to a table partitioned by load alone,
+        replacing those that it already has of this load."""
+        self.drop_loads(table, {load})
+        self.overwrite_partitions(df.withColumn(LOAD, F.lit(load)), table, [LOAD])
+
+    def replace_months(self, df: DataFrame, table: str) -> None:
+        """Add fact rows and drop all earlier rows of the months they touch."""
+        load, before = new_load("replace"), self.parts(table)
+        self.append_facts(df, table, load)
+        touched = {month for month, part_load in self.parts(table) if part_load == load}
+        self.drop_parts(table, [part for part in before if part[0] in touched])
+
+    def _drop_partitions(self, table: str, specs: list[str]) -> None:
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS " + ", ".join(f"PARTITION ({s})" for s in specs))
+
+    def drop_parts(self, table: str, parts: Iterable[Part]) -> None:
+        self._drop_partitions(table, [f"{MONTH}={month}, {LOAD}='{load}'" for month, load in parts])
+
+    def drop_loads(self, table: str, loads: set[str]) -> None:
+        """Remove all rows of the given loads."""
+        held = [v for v in self._partition_values(table) if v[LOAD] in loads]
+        self._drop_partitions(table, [", ".join(f"{k}='{x}'" if k == LOAD else f"{k}={x}" for k, x in v.items()) for v in held])
 
     def staging_name(self, table: str) -> str:
         return f"{table}__staging_{uuid.uuid4().hex[:8]}"
@@ -161,45 +207,47 @@ class Warehouse:
     def drop_staging(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(name)}")
 
-    def rewrite_months(self, table: str, months: list[int], keep) -> int:
-        """Rewrite the given months keeping only rows where ``keep`` holds.
-
-        The kept rows are staged and counted first; months left empty are
-        dropped, the others overwritten from the staged copy.  Returns the
-        number of rows removed.
-        """
-        if not months:
-            return 0
-        scope = self.read(table).filter(F.col(MONTH).isin([int(m) for m in months]))
-        removing = scope.filter(~keep).agg(F.count(F.lit(1))).collect()[0][0]
-        if removing == 0:
-            return 0
-        staged = self.stage(scope.filter(keep), table)
+    @contextmanager
+    def staged(self, df: DataFrame, table: str) -> Iterator[DataFrame]:
+        """``df`` computed once and read back from a table of its own, which
+        is dropped at the end of the block."""
+        name = self.stage(df, table)
         try:
-            kept = {r[0]: r[1] for r in self.read(staged).groupBy(MONTH).count().collect()}
-            if kept:
-                self.overwrite_months(self.read(staged), table)
-            self.drop_months(table, [m for m in months if m not in kept])
+            yield self.read(name)
         finally:
-            self.drop_staging(staged)
-        return int(removing)
+            self.drop_staging(name)
 
-    def replace_rows(self, df: DataFrame, table: str, expected_rows: int | None = None) -> str:
-        """Replace an unpartitioned table by ``df``, swapping atomically.
+    def keep_rows(self, table: str, parts: list[Part], keep) -> int:
+        """Rewrite the given partitions with only the rows where ``keep`` holds.
 
-        The new rows are written to a staging table and verified; the stored
-        table is then renamed aside and the staging table renamed into its
-        place, so a failure before the swap leaves the table intact.
-        Returns the name the previous contents were kept under.
+        The kept rows are staged first; partitions left empty are dropped, the
+        others overwritten.  Returns the number of rows removed.
+        """
+        if not parts:
+            return 0
+        scope = self.read_parts(table, parts)
+        removing = {(r[0], r[1]): r[2] for r in scope.filter(~keep).groupBy(MONTH, LOAD).count().collect()}
+        if not removing:
+            return 0
+        with self.staged(self.read_parts(table, removing).filter(keep), table) as kept:
+            left = {(r[0], r[1]) for r in kept.select(MONTH, LOAD).distinct().collect()}
+            if left:
+                self._overwrite_facts(kept, table)
+            self.drop_parts(table, removing.keys() - left)
+        return sum(removing.values())
+
+    def replace_rows(self, df: DataFrame, table: str, expected_rows: int) -> None:
+        """Replace the rows of an unpartitioned table in one catalog change.
+
+        The new rows are written to a folder of their own and counted; then
+        the table's location is set to it.  Readers see the old rows or the
+        new ones, and a failure before the change leaves the table as it was.
+        The old files stay where they are, for readers that still use them.
         """
-        staged = self.stage(df.sortWithinPartitions("condition_id"), table)
-        if expected_rows is not None:
-            got = self.read(staged).count()
-            if got != expected_rows:
-                self.drop_staging(staged)
-                raise RuntimeError(f"staged {got} rows for {table}, expected {expected_rows}")
-        previous = f"{table}__previous_{uuid.uuid4().hex[:8]}"
-        if self.exists(table):
-            self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(previous)}")
-        self.spark.sql(f"ALTER TABLE {self.name(staged)} RENAME TO {self.name(table)}")
-        return previous
+        folder = f"{self.location}/{table}-{uuid.uuid4().hex[:12]}"
+        df.sortWithinPartitions("condition_id").write.parquet(folder)
+        got = self.spark.read.parquet(folder).count()
+        if got != expected_rows:
+            raise RuntimeError(f"wrote {got} rows for {table}, expected {expected_rows}")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")

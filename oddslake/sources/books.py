@@ -6,13 +6,14 @@ JSON snapshot per line.  Two readers produce the same line table
 
 * :func:`scan_book_lines` selects the lines of the files under a root from
   an already materialized line table, optionally only the first N files;
-* :func:`read_book_files` decompresses the files themselves, numbering lines
+* :func:`decompress_files` decompresses the files themselves, numbering lines
   and reporting, per file, a codec or text-encoding failure.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from oddslake.functions.text import has_text, strip_space
 BOOK_SUFFIX = ".jsonl.zst"
 
 LINES_DDL = "file_path string, line_no bigint, line string"
+BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 FILE_LINES_DDL = "file_path string, line_no bigint, line string, file_error string"
 
 
@@ -63,32 +65,52 @@ def _local_or_uri(path: str) -> str:
     return path
 
 
+def decompressed(raw) -> Iterator[bytes]:
+    """The content of a zstd file, piece by piece.
+
+    All frames are read.  Raises an error when the last one is cut short, when
+    other bytes follow it, and when there is none.
+    """
+    import zstandard
+
+    frame = None
+    while block := raw.read(1 << 16):
+        while block:
+            if frame is None or frame.eof:
+                frame = zstandard.ZstdDecompressor().decompressobj()
+            yield frame.decompress(block)
+            block = frame.unused_data if frame.eof else b""
+    if frame is None or not frame.eof:
+        raise EOFError("the file ends before its zstd frame does")
+
+
 def decompress_files(batches):
     """Stream-decompress each listed file; yields line rows, then one status
-    row per file whose ``file_error`` names a codec or encoding failure."""
+    row per file whose ``file_error`` names a codec or encoding failure.
+
+    A file is given by its ``content`` or, without that column, its ``path``.
+    """
     import codecs
+    import io
 
     import pandas as pd
     import pyarrow.fs as pafs
-    import zstandard
 
     chunk_rows = 8192
 
-    def rows_of(path: str):
+    def opened(path: str, content: bytes | None):
+        if content is not None:
+            return io.BytesIO(content)
         target = _local_or_uri(path)
-        if "://" in target:
-            fs, inner = pafs.FileSystem.from_uri(target)
-        else:
-            fs, inner = pafs.LocalFileSystem(), target
+        fs, inner = pafs.FileSystem.from_uri(target) if "://" in target else (pafs.LocalFileSystem(), target)
+        return fs.open_input_stream(inner, compression=None)
+
+    def rows_of(path: str, content: bytes | None):
         decoder = codecs.getincrementaldecoder("utf-8")("strict")
         line_no = 0
         pending = ""
-        with fs.open_input_stream(inner, compression=None) as raw:
-            reader = zstandard.ZstdDecompressor().stream_reader(raw, read_across_frames=True)
-            while True:
-                block = reader.read(1 << 20)
-                if not block:
-                    break
+        with opened(path, content) as raw:
+            for block in decompressed(raw):
                 pending += decoder.decode(block)
                 parts = pending.split("\n")
                 pending = parts.pop()
@@ -101,11 +123,12 @@ def decompress_files(batches):
             yield line_no, pending
 
     for batch in batches:
-        for path in batch["path"]:
+        contents = batch["content"] if "content" in batch else [None] * len(batch)
+        for path, content in zip(batch["path"], contents):
             out_paths, out_nos, out_lines = [], [], []
             error = None
             try:
-                for no, text in rows_of(path):
+                for no, text in rows_of(path, content):
                     out_paths.append(path)
                     out_nos.append(no)
                     out_lines.append(text)
@@ -122,31 +145,13 @@ def decompress_files(batches):
                                 "line": [None], "file_error": [error or ""]})
 
 
-def read_book_files(spark: SparkSession, root: str, files_per_task: int = 1) -> DataFrame:
-    """Lines of every ``*.jsonl.zst`` file directly under ``root``.
-
-    Files are listed without reading their content, spread over tasks, and
-    each task stream-decompresses its files with bounded memory.  Output
-    rows are ``(file_path, line_no, line, file_error)``: one row per line
-    with ``file_error`` null, and one closing row per file with ``line_no``
-    null and ``file_error`` empty when the file decoded cleanly or holding
-    the failure otherwise.  Lines are untrimmed and include blank ones.
-    """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*" + BOOK_SUFFIX)
-        .option("recursiveFileLookup", "false")
-        .load(root)
-        .select("path")
-    )
-    n_files = listing.count()
-    tasks = max(1, -(-n_files // max(1, files_per_task)))
-    spread = listing.repartition(tasks, "path")
-    return spread.mapInPandas(decompress_files, FILE_LINES_DDL)
+def book_file_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every ``*.jsonl.zst`` file directly in a folder."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*" + BOOK_SUFFIX).load(folder).select("path")
 
 
 def lines_of_readable_files(file_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split :func:`read_book_files` output into (lines, file status).
+    """Split :func:`decompress_files` output into (lines, file status).
 
     Lines of files that failed to decode are removed, so a damaged file
     contributes nothing.  The status frame has one row per file:

@@ -21,18 +21,23 @@ LIVE_REJECTS_TABLE = "live_trade_rejects"
 def write_live_batch(wh: Warehouse, events: DataFrame, index: DataFrame, batch_id: int, stream: str) -> None:
     """Canonicalize one micro-batch; append trades and quarantined events.
 
-    A batch already recorded as written (a replay after restart) is skipped.
+    Both are written as the batch's own load: a repeated batch replaces what
+    it wrote before, and a finished one is skipped.
     """
-    if ledger.already_written(wh, stream, batch_id):
+    if ledger.finished(wh, stream, batch_id):
         return
-    labelled = tr.label_live_events(scan_live_events(events), index)
-    staged = wh.read(wh.stage(labelled, "live_batch"))
-    wh.append_rows(tr.live_trade_rejects(staged), LIVE_REJECTS_TABLE, sort_by="condition_id")
-    rows = tr.live_trade_rows(staged, F.current_timestamp()).select(TRADE_COLUMNS)
-    wh.append_facts(rows, TRADES_TABLE)
+    load = f"{stream}-{batch_id}"
+    with wh.staged(tr.label_live_events(scan_live_events(events), index), "live_batch") as labelled:
+        wh.append_load(tr.live_trade_rejects(labelled), LIVE_REJECTS_TABLE, load)
+        wh.append_facts(tr.live_trade_rows(labelled, F.current_timestamp()).select(TRADE_COLUMNS), TRADES_TABLE, load)
     ledger.record(wh, stream, batch_id)
 
 
+def live_reject_counts(wh: Warehouse) -> DataFrame:
+    """Dropped live events per reason, over all batches so far."""
+    return wh.read(LIVE_REJECTS_TABLE).groupBy("reject_reason").agg(F.count(F.lit(1)).alias("event_count"))
+
+
 def start_live_trades(
     events: DataFrame,
     index_loader: Callable[[], DataFrame],
@@ -46,11 +51,13 @@ def start_live_trades(
     ``index_loader`` returns the current market token index and is called
     for every micro-batch.
     """
+    stream = ledger.stream_id(stream, checkpoint)
+
     def each(batch: DataFrame, batch_id: int) -> None:
         write_live_batch(wh, batch, index_loader(), batch_id, stream)
 
     writer = events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     return writer.start()
 
 

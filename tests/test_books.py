@@ -112,7 +112,7 @@ def test_parse_statuses_and_file_failure(spark):
         "orderbook/f2.jsonl.zst": ("failed", 2, 2),
         "orderbook/f3.jsonl.zst": ("ok", 2, None),
     }
-    labelled = bk.label_books(lines, _index(spark), F.broadcast(bk.failed_files(lines)))
+    labelled = bk.discard_failed_files(bk.label_books(lines, _index(spark)))
     reasons = sorted((r.file_path, r.line_no, r.reject_reason) for r in labelled.collect())
     assert reasons == [
         ("orderbook/f1.jsonl.zst", 1, "failed_file"), ("orderbook/f1.jsonl.zst", 2, "failed_file"),
@@ -137,7 +137,7 @@ def test_check_order_and_timestamps(spark):
         _line(*ok_book, asset="999"),                     # accepted, neither token
         _line([("0.49", "1")], [("0.49", "1")], ts="abc"),  # bad_top before bad_timestamp
     ]
-    labelled = bk.label_books(_lines(spark, texts), _index(spark), None).orderBy("line_no").collect()
+    labelled = bk.label_books(_lines(spark, texts), _index(spark)).orderBy("line_no").collect()
     assert [r.reject_reason for r in labelled] == [
         "missing_field", "missing_field", "unknown_market", "empty_side", "bad_timestamp",
         "bad_timestamp", "bad_timestamp", "bad_timestamp", None, None, "bad_top",
@@ -159,7 +159,7 @@ def test_metrics_stay_inside_the_row(spark):
     # An inline table carries a size estimate, so the index is proven small
     # and joins by broadcast; a side of unknown size would be shuffled.
     index = spark.sql(f"SELECT * FROM VALUES ('{MARKET}', '{YES}', '{NO}') AS t(condition_id, yes_token, no_token)")
-    labelled = bk.label_books(_lines(spark, [_line([("0.49", "1")], [("0.51", "1")])]), index, None)
+    labelled = bk.label_books(_lines(spark, [_line([("0.49", "1")], [("0.51", "1")])]), index)
     plan = labelled._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Exchange hashpartitioning" not in plan
