@@ -13,6 +13,7 @@ from oddslake.operators import markets as mk
 from oddslake.operators import trades as tr
 from oddslake.plans.dataset import SNAPSHOT_CLOCK, load
 from oddslake.plans.trades import outcome_counts
+from oddslake.plans.warehouse import Warehouse
 from oddslake.schemas import conform_trades
 from oddslake.sources.trades import scan_live_events
 
@@ -62,8 +63,12 @@ def conform_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_trade_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Live events the stream drops, with their first reason."""
-    return tr.live_trade_rejects(tr.label_live_events(_events(spark, root), _index(spark, root)))
+    """The quarantine of live events that can't be stored, with their first
+    reason, written and read back."""
+    rejects = tr.live_trade_rejects(tr.label_live_events(_events(spark, root), _index(spark, root)))
+    wh = Warehouse.fresh(spark)
+    wh.append_rows(rejects, "live_trade_rejects")
+    return wh.read("live_trade_rejects").select(rejects.columns)
 
 
 def live_trade_audit(spark: SparkSession, root: str) -> DataFrame:
