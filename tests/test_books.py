@@ -6,7 +6,6 @@ import itertools
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from oddslake.operators import books as bk
 
