@@ -4,11 +4,12 @@ A document's set holds its distinct five-word shingles.  One permutation
 hashing puts the shingles' hashes into ``BINS`` bins and keeps the least of
 each bin; an empty bin borrows the value of a full one, chosen by the bin's own
 fixed random order (optimal densification).  Bands of ``BAND`` bins are
-buckets.  Within a bucket every document is compared with one centre only, so
-the number of pairs grows with the number of documents, not with its square;
-the centre differs from band to band, so that two similar documents meet
-directly or through others.  Pairs are confirmed on the full sets, and linked
-documents form groups.
+buckets.  Within a bucket every document is compared with two centres only, so
+the number of pairs grows with the number of documents, not with its square.
+One centre is the bucket's most typical document: edited copies resemble what
+they were made from more than each other.  The other differs from band to band,
+so that two similar documents meet directly or through others.  Pairs are
+confirmed on the full sets, and linked documents form groups.
 """
 
 from __future__ import annotations
@@ -82,18 +83,23 @@ def sketch(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>")
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Each document with the centre of each of its buckets: a, b.
+def candidate_pairs(sets: DataFrame, tables: RunTables) -> DataFrame:
+    """Each document with the centres of each of its buckets: a, b.
 
-    ``sets`` has one row per different set.  The centre is the bucket's
-    document with the least hash of its id and the band.
+    ``sets`` has one row per different set.  The first centre is the document
+    that meets the most others in all of its buckets, the second the one with
+    the least hash of its id and the band.
     """
     rows = sets.select("doc_id", F.posexplode("bands").alias("band", "key"))
     rows = rows.select("doc_id", F.xxhash64("band", "key").alias("bucket"), F.xxhash64("doc_id", "band").alias("turn"))
-    centres = rows.groupBy("bucket").agg(F.min("turn").alias("turn"), F.count("*").alias("n")).where("n > 1")
-    # The centre's own row names it; a bucket key holds its band.
-    named = rows.join(centres, ["bucket", "turn"]).select("bucket", F.col("doc_id").alias("b"))
-    return rows.join(named, "bucket").where("doc_id != b").select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    rows = tables.save(rows.join(shared, "bucket"), "shared-buckets")
+    rows = rows.join(rows.groupBy("doc_id").agg(F.sum("n").alias("met")), "doc_id")
+    centres = rows.groupBy("bucket").agg(
+        F.min_by("doc_id", F.struct(-F.col("met"), "doc_id")).alias("typical"), F.min_by("doc_id", F.struct("turn", "doc_id")).alias("other")
+    )
+    pairs = rows.select("doc_id", "bucket").join(centres, "bucket").select("doc_id", F.explode(F.array("typical", "other")).alias("b"))
+    return pairs.where("doc_id != b").select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, similar: int) -> DataFrame:
@@ -149,7 +155,7 @@ def group_similar(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     sets = tables.save(
         sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "sets"
     )
-    pairs = tables.save(candidate_pairs(sets), "pairs")
+    pairs = tables.save(candidate_pairs(sets, tables), "pairs")
     links = tables.save(confirm(pairs, docs, similar), "confirmed")
     groups = sets.select(*same, "doc_id", "copies").join(components(links, tables), "doc_id", "left")
     groups = groups.select(*same, "copies", F.coalesce("component_id", "doc_id").alias("component_id"))

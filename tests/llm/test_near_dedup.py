@@ -48,6 +48,18 @@ def test_groups_equal_all_pairs(spark):
     assert {r["doc_id"]: tuple(r)[1:] for r in rows} == plain_groups(texts) and len(rows) == len(texts)
 
 
+def test_edited_copies_meet_their_origin(spark):
+    # The copies are similar to their origin, but hardly to each other.
+    texts = []
+    for base in range(4):
+        origin = story(base, 150)
+        texts += [" ".join(edited(origin, k, 2)) for k in range(120)] + [" ".join(origin)]
+    expected = plain_groups(texts)
+    assert sum(kept for *_, kept in expected.values()) == 4
+    rows = near_dedup.group_similar(frame(spark, texts)).collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in rows} == expected
+
+
 def test_long_chains_are_one_group(spark):
     from oddslake.llm.tables import RunTables
 
