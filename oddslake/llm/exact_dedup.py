@@ -92,7 +92,10 @@ def find_copies(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with their columns unchanged."""
+    """The documents that stay, with their columns unchanged.
+
+    Rows without an id are left out; rows that share one share its verdict.
+    """
     keep = find_copies(docs).where("kept").select("doc_id")
     return docs.join(keep, "doc_id", "left_semi").select(docs.columns)
 

@@ -144,7 +144,10 @@ def judge(docs: DataFrame, host_share: float = HOST_SHARE, host_documents: int =
 
 
 def drop_rejected(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns unchanged."""
+    """The documents that pass, with their columns unchanged.
+
+    Rows without an id are left out; rows that share one share its verdict.
+    """
     return docs.join(judge(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 

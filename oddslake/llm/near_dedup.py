@@ -170,7 +170,10 @@ def attach(sketches: DataFrame, groups: DataFrame, same: list[str]) -> DataFrame
 
 
 def drop_similar(docs: DataFrame) -> DataFrame:
-    """One document of each group, with its columns unchanged."""
+    """One document of each group, with its columns unchanged.
+
+    Rows without an id are left out; rows that share one share its verdict.
+    """
     return docs.join(group_similar(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 

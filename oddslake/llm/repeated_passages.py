@@ -76,10 +76,14 @@ def strings_of(block: Block, ids: np.ndarray, buckets: int) -> Iterator[tuple[in
     bucket = (mixed(key[first]) % np.uint64(buckets)).astype(np.int64)
 
     order = np.lexsort((start, doc))
-    _, earliest = np.unique(range_hashes(packed.astype(np.uint64) + np.uint64(1), begin, end)[order], return_index=True)
+    content = range_hashes(packed.astype(np.uint64) + np.uint64(1), begin, end)[order]
+    _, earliest = np.unique(content, return_index=True)
     sent = np.zeros(len(first), bool)
     sent[order[earliest]] = True
-    known = np.flatnonzero(~sent)
+    # A row that stands in the table twice does not repeat itself.
+    same_place = np.zeros(len(first), bool)
+    same_place[order[1:]] = (np.diff(doc[order]) == 0) & (np.diff(start[order]) == 0) & (content[1:] == content[:-1])
+    known = np.flatnonzero(~sent & ~same_place)
     if len(known):
         yield int(bucket[known[0]]), len(known), doc[known].tobytes() + start[known].tobytes() + count[known].tobytes(), None
     rows = np.flatnonzero(sent)
@@ -114,6 +118,7 @@ def repeats_in(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndar
     order = np.lexsort((start, doc, two, one))
     later = np.zeros(len(doc), bool)
     later[order[1:]] = (one[order[1:]] == one[order[:-1]]) & (two[order[1:]] == two[order[:-1]])
+    later[order[1:]] &= (np.diff(doc[order]) != 0) | (np.diff(start[order]) != 0)
     at = np.flatnonzero(later)
     if not len(at):
         return doc[:0], start[:0], start[:0]
@@ -158,7 +163,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         if parts:
             yield batch_of(*repeats_in(parts))
 
-    packed = docs.select("doc_id", "text").mapInArrow(pack, "bucket long, n int, places binary, size long, text binary")
+    packed = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(pack, "bucket long, n int, places binary, size long, text binary")
     return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(count, RUNS)
 
 
@@ -168,6 +173,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Windows are judged on the texts as given, not on what is left of them.
     Texts of fewer than ``WINDOW`` words, null ones included, lose nothing.
+    A row without an id has no place in the order: it loses nothing, and no
+    other loses anything to it.  A row that stands in the table twice counts as
+    one document.  Different texts should have different ids: under a shared
+    one, each also loses the words at the other's repeated places.
     """
     runs = RunTables(docs.sparkSession).save(repeated_runs(docs), "runs")
     runs = runs.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
@@ -183,8 +192,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     if batch.column(2)[row].is_valid:
                         edge = np.zeros(b - a + 1, np.int64)
                         starts, counts = (batch.column(k)[row].values.to_numpy() for k in (2, 3))
-                        np.add.at(edge, starts, 1)
-                        np.add.at(edge, starts + counts + WINDOW - 1, -1)
+                        np.add.at(edge, np.minimum(starts, b - a), 1)
+                        np.add.at(edge, np.minimum(starts + counts + WINDOW - 1, b - a), -1)
                         gone = np.cumsum(edge[:-1]) > 0
                     total.append(b - a)
                     removed.append(int(gone.sum()))

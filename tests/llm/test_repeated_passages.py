@@ -45,3 +45,13 @@ def test_one_passage_in_most_documents(spark):
 
 def test_empty_table(spark):
     assert repeated_passages.remove_repeats(frame(spark, ["a"]).where("false")).count() == 0
+
+
+def test_rows_without_ids_and_repeated_rows(spark):
+    first, second = " ".join(story(1, 30)), " ".join(story(2, 30))
+    rows = [(None, first), (None, first), (4, first), (4, first), (5, f"{second} {first}"), (6, second), (6, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 4):
+        found = repeated_passages.remove_repeats(docs.repartition(parts)).collect()
+        removed = sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in found)
+        assert removed == [(0, 30, 0), (0, 30, 0), (4, 30, 0), (4, 30, 0), (5, 60, 30), (6, 1, 1), (6, 30, 30)]
