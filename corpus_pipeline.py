@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddslake.llm import byte_pairs, exact_dedup, line_quality, near_dedup, source_mix
-from oddslake.llm.tables import RunTables, documents
+from oddslake.llm.tables import RunTables, documents, numbered_rows
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +36,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and the digest of the decoded text."""
-    encoded = byte_pairs.encode_documents(docs)
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    """Token ids of every document, the digest of the decoded text, and the
+    document's position in training order, from 0."""
+    encoded = byte_pairs.encode_documents(numbered_rows(docs, "position"), carried=("position",))
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"), "position")
 
 
 STAGES = [

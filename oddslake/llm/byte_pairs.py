@@ -128,8 +128,9 @@ def encoder(ranks) -> BytePairs:
     return _ready[ranks.value["key"]]
 
 
-def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """One row per document: doc_id, ids (tokens), decoded (their bytes).
+def encode_documents(docs: DataFrame, folder: str | None = None, carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: doc_id, ids (tokens), decoded (their bytes), and
+    the columns of ``docs`` named in ``carried``.
 
     Null and empty texts have no tokens.  ``folder`` holds the vocabulary file
     and defaults to the environment variable TOKENIZER_DIR.
@@ -144,9 +145,12 @@ def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
                 part = batch.slice(at, 64)
                 ids = [coder.encode(t.as_py() or "") for t in part.column(1)]
                 decoded = pa.array([coder.decode(i) for i in ids], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32())), decoded], ["doc_id", "ids", "decoded"])
+                columns = [part.column(0), pa.array(ids, pa.list_(pa.int32())), decoded, *part.columns[2:]]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded", *carried])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
+    rows = docs.select("doc_id", "text", *carried)
+    schema = "".join(f", {name} {kind}" for name, kind in rows.dtypes[2:])
+    return rows.mapInArrow(run, "doc_id long, ids array<int>, decoded binary" + schema)
 
 
 def digests(encoded: DataFrame) -> DataFrame:

@@ -92,12 +92,15 @@ def find_copies(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with their columns unchanged.
+    """One document of each group of identical texts, with its columns
+    unchanged.
 
-    Rows without an id are left out; rows that share one share its verdict.
+    Rows without an id are left out.  Of rows with the same id and text one
+    stays; rows with the same id and different texts are judged one by one.
     """
-    keep = find_copies(docs).where("kept").select("doc_id")
-    return docs.join(keep, "doc_id", "left_semi").select(docs.columns)
+    keep = find_copies(docs).where("kept").select("doc_id", F.col("text_sha256").alias("_sha256"))
+    rows = docs.withColumn("_sha256", F.sha2(text_or_empty(), 256))
+    return rows.join(keep, ["doc_id", "_sha256"], "left_semi").dropDuplicates(["doc_id", "_sha256"]).select(docs.columns)
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:

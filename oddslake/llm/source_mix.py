@@ -66,13 +66,18 @@ def due_time(share: Column, tilt: Column) -> Column:
 
 
 def mix(
-    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, tilts: tuple[float, ...] = TILTS, max_repeats: int = MAX_REPEATS
+    docs: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    tilts: tuple[float, ...] = TILTS,
+    max_repeats: int = MAX_REPEATS,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per document, sorted by training position.
 
     Columns: doc_id, size (words), source_size, target (of the source),
     taken (words the mix takes, repeats counted), position (of the first
-    copy, from 0 to 1; null when nothing is taken), positions (of every copy).
+    copy, from 0 to 1; null when nothing is taken), positions (of every copy),
+    and the columns of ``docs`` named in ``carried``.
 
     Sources are ranked by code point with null last and get ``weights`` and
     ``tilts`` in turn.  Null and empty texts have size 0 and are never taken.
@@ -80,14 +85,14 @@ def mix(
     """
     tables = RunTables(docs.sparkSession)
     sizes = docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.xxhash64("doc_id", F.lit("mix")).alias("turn")
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.xxhash64("doc_id", F.lit("mix")).alias("turn"), *carried
     ).withColumn("slice", F.pmod("turn", F.lit(SLICES)))
     sizes = tables.save(sizes, "sizes")
     targets = source_targets(sizes, tables, weights, tilts, max_repeats)
     slices = sizes.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     before = F.sum("slice_size").over(Window.partitionBy("source").orderBy("slice")) - F.col("slice_size")
     slices = slices.withColumn("slice_start", before).alias("s")
-    running = F.sum("size").over(Window.partitionBy("source", "slice").orderBy("turn", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    running = F.sum("size").over(Window.partitionBy("source", "slice").orderBy("turn", "doc_id", *carried).rowsBetween(Window.unboundedPreceding, 0))
     placed = sizes.withColumn("within", running - F.col("size")).alias("d")
     placed = placed.join(slices, F.expr("d.source <=> s.source and d.slice = s.slice")).select("d.*", "slice_start").alias("p")
     placed = placed.join(targets.alias("t"), F.expr("p.source <=> t.source")).select("p.*", "source_size", "target", "tilt")
@@ -98,14 +103,14 @@ def mix(
     taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(left_over, F.col("size")))
     copies = F.ceil(F.col("taken") / F.greatest(F.col("size"), F.lit(1))).cast("int")
     share = lambda i: F.least(F.lit(1.0), (i * F.col("source_size") + F.col("start")) / F.greatest(F.col("target"), F.lit(1e-9)))
-    result = placed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "tilt", start.alias("start"))
+    result = placed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "tilt", start.alias("start"), *carried)
     result = result.withColumn(
         "positions",
         F.when(copies > 0, F.transform(F.sequence(F.lit(0), copies - 1), lambda i: due_time(share(i), F.col("tilt")))).otherwise(
             F.array().cast("array<double>")
         ),
     )
-    result = result.select("doc_id", "size", "source_size", "target", "taken", F.get("positions", F.lit(0)).alias("position"), "positions")
+    result = result.select("doc_id", "size", "source_size", "target", "taken", F.get("positions", F.lit(0)).alias("position"), "positions", *carried)
     return tables.save(result, "mix").orderBy("position", "doc_id")
 
 
@@ -113,11 +118,14 @@ def training_order(docs: DataFrame, **options) -> DataFrame:
     """The documents in training order, each as often as the mix takes it.
 
     Texts stay whole: a document of which the last pass takes less than half
-    is left out of that pass.  The columns are those of ``docs``.
+    is left out of that pass.  The columns are those of ``docs``.  A row that
+    stands in the table several times is taken that many times as often.
     """
     whole = F.round(F.col("taken") / F.greatest(F.col("size"), F.lit(1))).cast("int")
-    turns = mix(docs, **options).select(F.col("doc_id"), F.explode(F.slice("positions", F.lit(1), whole)).alias("_position"))
-    return docs.join(turns, "doc_id").orderBy("_position", "doc_id").select(docs.columns)
+    # Rows can share an id; the text and source tell them apart.
+    rows = docs.withColumn("_row", F.xxhash64("text", "source"))
+    turns = mix(rows, carried=("_row",), **options).select("doc_id", "_row", F.explode(F.slice("positions", F.lit(1), whole)).alias("_position"))
+    return rows.dropDuplicates(["doc_id", "_row"]).join(turns, ["doc_id", "_row"]).orderBy("_position", "doc_id").select(docs.columns)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddslake.session import prepare, shared_dir
@@ -54,5 +54,20 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: list[str], size: str, he
     return spread.join(groups.withColumn("_part", parts), [*on, "_part"]).drop("_part", "_copies")
 
 
+def numbered_rows(stored: DataFrame, name: str) -> DataFrame:
+    """The rows of a stored table with their place in it, from 0, as column
+    ``name``.
+
+    Spark writes sorted rows to numbered files but reads the files in any
+    order, so the place comes from the file's number and the row's in it.
+    """
+    rows = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = rows.groupBy("_file").agg(F.count("*").alias("_rows"))
+    # One row per file, so a single task can add them up.
+    order = Window.orderBy(F.regexp_extract("_file", r"^part-(\d+)", 1).try_cast("long"), "_file")
+    starts = files.select("_file", (F.sum("_rows").over(order) - F.col("_rows")).alias("_start"))
+    return rows.join(F.broadcast(starts), "_file").withColumn(name, F.col("_start") + F.col("_row")).drop("_file", "_row", "_start")
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))

@@ -40,3 +40,9 @@ def test_empty_table_and_clashing_columns(spark):
     docs = frame(spark, ["a", "a"]).withColumns({c: F.lit("x") for c in ("key", "keep_id", "group_size", "slot", "chain", "kept")})
     kept = exact_dedup.drop_copies(docs)
     assert kept.columns == docs.columns and [r["doc_id"] for r in kept.collect()] == [1]
+
+
+def test_one_of_several_identical_rows_stays(spark):
+    docs = frame(spark, ["a", "b", "b"])
+    kept = exact_dedup.drop_copies(docs.union(docs).union(docs.where("doc_id = 1").withColumn("text", F.lit("c"))))
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [(0, "a"), (1, "c"), (2, "b")]

@@ -55,3 +55,10 @@ def test_training_order_keeps_columns_and_whole_texts(spark):
     assert rows.columns == docs.columns and 40 <= rows.count() <= 80 and {r["text"] for r in rows.collect()} <= texts
     assert source_mix.mix(docs.where("false")).count() == 0
     assert source_mix.mix(docs.where("text is null")).collect()[0]["taken"] == 0
+
+
+def test_repeated_rows_are_not_multiplied(spark):
+    docs = frame(spark, [" ".join(story(i, 50)) for i in range(30)], ["a"] * 30)
+    assert source_mix.training_order(docs.union(docs).union(docs)).count() == 90
+    other = docs.withColumn("text", F.reverse("text"))
+    assert source_mix.training_order(docs.union(other)).distinct().count() == 60
