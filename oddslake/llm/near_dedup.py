@@ -27,11 +27,16 @@ from oddslake.llm.words import LOWER, blocks, mixed, windows
 SHINGLE = 5
 BINS = 256
 BAND = 8
-# Least similarity of linked documents, in hundredths.
+# Least similarity of linked documents, in hundredths: when groups are
+# reported, and when one document of each group is kept for training.
 SIMILAR = 85
+SIMILAR_IN_TRAINING = 80
 
 # Row i: the order in which empty bin i looks for a full one.
 BORROW = np.argsort(np.random.default_rng(5).random((BINS, BINS)), axis=1)
+# The bins in the orders in which they are cut into bands.  Below 85 hundredths
+# one order would miss about three in a thousand similar pairs.
+ORDERS = np.stack([np.arange(BINS), np.random.default_rng(6).permutation(BINS)])
 PLACE = np.arange(1, BINS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,8 +53,8 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield windows(hashes[a:b], b - a) if b > a else every[:0]
 
 
-def bands(shingles: np.ndarray) -> np.ndarray:
-    """Band hashes of a set that is not empty."""
+def bands(shingles: np.ndarray, orders: int = 1) -> np.ndarray:
+    """Band hashes of a set that is not empty, for each order of the bins."""
     number = (shingles >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
     full, least = np.unique(number, return_index=True)  # sorted: the first is the least
     values = np.zeros(BINS, np.uint64)
@@ -60,10 +65,10 @@ def bands(shingles: np.ndarray) -> np.ndarray:
         empty = np.flatnonzero(~held)
         order = BORROW[empty]
         values[empty] = values[order[np.arange(len(empty)), held[order].argmax(axis=1)]]
-    return mixed((mixed(values + PLACE)).reshape(-1, BAND).sum(axis=1))
+    return mixed(mixed(values + PLACE)[ORDERS[:orders]].reshape(-1, BAND).sum(axis=1))
 
 
-def sketch(docs: DataFrame) -> DataFrame:
+def sketch(docs: DataFrame, orders: int = 1) -> DataFrame:
     """One row per document: doc_id, n_shingles, set_high and set_low (a
     128-bit digest of the set), bands."""
 
@@ -76,7 +81,7 @@ def sketch(docs: DataFrame) -> DataFrame:
                     size.append(len(shingles))
                     high.append(int(mixed(shingles).sum(dtype=np.uint64).view(np.int64)))
                     low.append(int(mixed(shingles + np.uint64(99)).sum(dtype=np.uint64).view(np.int64)))
-                    keys.append(bands(shingles).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
+                    keys.append(bands(shingles, orders).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
                 columns = [part.column(0), *(pa.array(x, pa.int64()) for x in (size, high, low)), pa.array(keys, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_high", "set_low", "bands"])
 
@@ -150,7 +155,7 @@ def group_similar(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     nothing.  Other columns of ``docs`` are ignored.
     """
     tables = RunTables(docs.sparkSession)
-    sketches = tables.save(sketch(docs), "sketches")
+    sketches = tables.save(sketch(docs, 1 if similar >= SIMILAR else len(ORDERS)), "sketches")
     same = ["set_high", "set_low", "n_shingles"]
     sets = tables.save(
         sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "sets"
@@ -169,12 +174,12 @@ def attach(sketches: DataFrame, groups: DataFrame, same: list[str]) -> DataFrame
     return found.union(alone).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def drop_similar(docs: DataFrame) -> DataFrame:
+def drop_similar(docs: DataFrame, similar: int = SIMILAR_IN_TRAINING) -> DataFrame:
     """One document of each group, with its columns unchanged.
 
     Rows without an id are left out; rows that share one share its verdict.
     """
-    return docs.join(group_similar(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(group_similar(docs, similar).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -73,3 +73,14 @@ def test_empty_table_and_kept_columns(spark):
     assert near_dedup.group_similar(docs.where("false")).count() == 0
     kept = near_dedup.drop_similar(docs.withColumn("kept", F.lit(0)))
     assert kept.columns[-1] == "kept" and sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
+
+
+def test_training_keeps_one_of_documents_that_agree_to_four_fifths(spark):
+    texts = []
+    for base in range(40):
+        origin = story(base, 204)
+        # 200 shingles, of which 20 differ: 180 of 220 are common.
+        texts += [" ".join(origin), " ".join([*origin[:-20], *story(1000 + base, 20)])]
+    assert sum(k for *_, k in plain_groups(texts, 80).values()) == 40
+    assert sum(k for *_, k in plain_groups(texts, 85).values()) == 80
+    assert sorted(r["doc_id"] for r in near_dedup.drop_similar(frame(spark, texts)).collect()) == list(range(0, 80, 2))
