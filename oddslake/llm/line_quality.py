@@ -3,9 +3,13 @@ documents of a host repeat.
 
 The cross-document rule hashes every normalised line (lower case, digits as
 0, white space as one space) and counts, per host, the distinct documents
-that hold it.  Documents that agree in their smallest other line are copies
-of one page and count once.  Lines over the limit count as boilerplate; a
-document that is left with too few words without them is depleted.
+that hold it.  Documents with the same set of lines are copies of one page and
+count once.  Lines over the limit count as boilerplate; a document that is left
+with too few words without them is depleted.
+
+Edited copies of one page make its lines look like boilerplate, too.  They
+differ from pages of menus in that the lines of their own resemble the common
+ones, or that they have none; the first document of such a group stays.
 """
 
 from __future__ import annotations
@@ -33,7 +37,9 @@ SYMBOL = np.zeros(256, bool)
 SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-LINES = "array<struct<line:long,words:long,page:long>>"
+# A line's hash, its words, and the least hash of its three-word windows, which
+# an edited copy of the line mostly shares.
+LINES = "array<struct<line:long,words:long,like:long>>"
 
 
 def per_text(block: Block, text: np.ndarray, amount: np.ndarray | None = None) -> np.ndarray:
@@ -68,8 +74,21 @@ def lines_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begins, stops, text
 
 
-def measure_block(block: Block) -> tuple[list[np.ndarray], list[list[dict]]]:
-    """The counts of each text, and its distinct normalised lines."""
+def least_windows(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, size: int = 3) -> np.ndarray:
+    """The least hash of the windows inside each word range; a range that is
+    shorter than a window has the hash of its first word."""
+    every = np.append(windows(hashes, size), np.uint64(0))
+    least = hashes[low]
+    whole = high - low >= size
+    if whole.any():
+        edges = np.stack((low[whole], high[whole] - size + 1), axis=1).ravel()
+        least[whole] = np.minimum.reduceat(every, edges)[::2]
+    return least
+
+
+def measure_block(block: Block) -> tuple[list[np.ndarray], np.ndarray, list[list[dict]]]:
+    """The counts of each text, a hash of its set of normalised lines, and
+    these lines."""
     hashes = block.word_hashes()
     text = block.text_of_words()
     chars = np.concatenate(([0], np.cumsum((block.data & 0xC0) != 0x80)))
@@ -88,37 +107,59 @@ def measure_block(block: Block) -> tuple[list[np.ndarray], list[list[dict]]]:
     ]
 
     low, high = np.searchsorted(block.starts, begins), np.searchsorted(block.starts, stops)
-    normal = range_hashes(block.word_hashes(NORMAL), low, high)
+    plain = block.word_hashes(NORMAL)
+    normal = range_hashes(plain, low, high)
+    like = least_windows(plain, low, high).view(np.int64)
     size = high - low
     border = np.searchsorted(owner, np.arange(len(block.first)))
-    lines = []
+    lines, page = [], np.zeros(len(block.first) - 1, np.uint64)
     for i in range(len(block.first) - 1):
         a, b = border[i], border[i + 1]
-        line, kind = np.unique(normal[a:b], return_inverse=True)
+        line, at, kind = np.unique(normal[a:b], return_index=True, return_inverse=True)
         words = np.bincount(kind, size[a:b], len(line)).astype(np.int64)
-        signed = line.view(np.int64).tolist()
-        pages = [signed[1] if len(signed) > 1 and k == 0 else signed[0] for k in range(len(signed))]
-        lines.append([{"line": h, "words": w, "page": p} for h, w, p in zip(signed, words.tolist(), pages)])
-    return counts, lines
+        page[i] = mixed(line).sum(dtype=np.uint64)
+        lines.append([{"line": h, "words": w, "like": k} for h, w, k in zip(line.view(np.int64).tolist(), words.tolist(), like[a:b][at].tolist())])
+    return counts, page.view(np.int64), lines
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, host, the counts, and its lines."""
+    """One row per document: doc_id, host, the counts, page (a hash of its set
+    of lines), and its lines."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64()), ("page", pa.int64())]))
+        kind = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64()), ("like", pa.int64())]))
         for batch in batches:
             for block in blocks(batch.column(2)):
-                counts, lines = measure_block(block)
+                counts, page, lines = measure_block(block)
                 ids, host = (batch.column(k)[block.rows] for k in (0, 1))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, host, *map(pa.array, counts), pa.array(lines, kind)], ["doc_id", "host", *COUNTS, "lines"]
+                    [ids, host, *map(pa.array, counts), pa.array(page), pa.array(lines, kind)], ["doc_id", "host", *COUNTS, "page", "lines"]
                 )
 
-    schema = "doc_id long, host string, " + ", ".join(f"{c} long" for c in COUNTS) + f", lines {LINES}"
+    schema = "doc_id long, host string, " + ", ".join(f"{c} long" for c in COUNTS) + f", page long, lines {LINES}"
     return docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), "text").mapInArrow(run, schema)
 
 
+def first_copies(depleted: DataFrame, common: DataFrame) -> DataFrame:
+    """The doc_id of the first document of each group of edited copies.
+
+    ``common`` has the boilerplate lines: host, line, pages, like.  A group
+    shares the least common of them, so that copies of different pages stay
+    apart when all hold the host's menu.
+    """
+    known = common.select("host", "line", "pages")
+    alike = common.select("host", "like").distinct().withColumn("edited", F.lit(1))
+    lines = depleted.select("doc_id", "host", F.inline("lines")).join(F.broadcast(known), ["host", "line"], "left")
+    lines = lines.join(F.broadcast(alike), ["host", "like"], "left")
+    own = F.col("pages").isNull()
+    copies = lines.groupBy("host", "doc_id").agg(
+        F.min(F.when(~own, F.struct("pages", "line"))).alias("group"),
+        F.count(F.when(own, 1)).alias("own"),
+        F.count(F.when(own & F.col("edited").isNotNull(), 1)).alias("edited"),
+    )
+    return copies.where("own = 0 or edited > 0").groupBy("host", "group").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+
+
 def judge(docs: DataFrame, host_share: float = HOST_SHARE, host_documents: int = HOST_DOCUMENTS) -> DataFrame:
     """One row per document: doc_id, the counts, base_failed, kept,
     boilerplate_words.
@@ -127,19 +168,24 @@ def judge(docs: DataFrame, host_share: float = HOST_SHARE, host_documents: int =
     of them in repeated three-word windows.  Null texts have no words; a null
     source is a host of its own, together with the empty one.
     """
-    measured = RunTables(docs.sparkSession).save(measure(docs), "measured")
-    lines = measured.select("doc_id", "host", F.inline("lines"))
-    pages = lines.select("host", "line", "page").distinct().groupBy("host", "line").agg(F.count("*").alias("pages"))
+    tables = RunTables(docs.sparkSession)
+    measured = tables.save(measure(docs), "measured")
+    lines = measured.select("doc_id", "host", "page", F.inline("lines"))
+    pages = lines.groupBy("host", "line", "page").agg(F.min("like").alias("like")).groupBy("host", "line").agg(F.count("*").alias("pages"), F.min("like").alias("like"))
     hosts = measured.groupBy("host").agg(F.count("*").alias("documents"))
     # A host has at most 1 / host_share boilerplate lines per line of an
     # average document, so the list stays small enough to broadcast.
     common = pages.where(F.col("pages") >= host_documents).join(F.broadcast(hosts), "host").where(F.col("pages") > host_share * F.col("documents"))
+    common = tables.save(common.select("host", "line", "pages", "like"), "common")
     removed = lines.join(F.broadcast(common.select("host", "line")), ["host", "line"]).groupBy("doc_id").agg(F.sum("words").alias("boilerplate_words"))
     n = F.col("n_words")
     failed = (n < 50) | (100 * F.col("n_repeat_words") > 50 * n)
     gone = F.coalesce("boilerplate_words", F.lit(0))
-    return measured.drop("lines", "host").join(removed, "doc_id", "left").select(
-        "doc_id", *COUNTS, failed.alias("base_failed"), (~failed & (n - gone >= KEPT_WORDS * n)).alias("kept"), gone.alias("boilerplate_words")
+    rich = n - gone >= KEPT_WORDS * n
+    judged = measured.join(removed, "doc_id", "left")
+    first = first_copies(judged.where(~failed & ~rich), common).withColumn("first", F.lit(True))
+    return judged.drop("lines", "host", "page").join(first, "doc_id", "left").select(
+        "doc_id", *COUNTS, failed.alias("base_failed"), (~failed & (rich | F.col("first").isNotNull())).alias("kept"), gone.alias("boilerplate_words")
     )
 
 

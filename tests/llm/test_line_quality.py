@@ -51,3 +51,26 @@ def test_empty_table_and_null_source(spark):
     assert line_quality.judge(frame(spark, ["a"]).where("false")).count() == 0
     docs = frame(spark, [" ".join(story(1, 80)), None], [None, None])
     assert [r["doc_id"] for r in line_quality.drop_rejected(docs).collect()] == [0]
+
+
+def test_a_long_menu_is_boilerplate_on_every_host(spark):
+    texts, hosts = [], []
+    for host in range(12):
+        menu = [" ".join(story(5000 + 100 * host + k, 6)) for k in range(20)]
+        texts += ["\n".join([*menu, " ".join(story(1000 * host + i, 12))]) for i in range(40)]
+        hosts += [f"host{host}"] * 40
+    rows = line_quality.judge(frame(spark, texts, hosts)).collect()
+    assert not [r["doc_id"] for r in rows if r["kept"] or r["boilerplate_words"] != 120]
+
+
+def test_the_first_of_edited_copies_stays(spark):
+    # Two pages of one host under the same menu, each copied with one word changed.
+    menu, texts = " ".join(story(1, 20)), []
+    for page in range(2):
+        lines = [story(10 * page + k + 2, 25) for k in range(8)]
+        for i in range(60):
+            copy = [list(line) for line in lines]
+            copy[i % 8][i % 25] = f"edit{i}"
+            texts.append("\n".join([menu, *map(" ".join, copy)]))
+    kept = {r["doc_id"] for r in line_quality.judge(frame(spark, texts, ["one"] * 120)).collect() if r["kept"]}
+    assert any(i < 60 for i in kept) and any(i >= 60 for i in kept)
