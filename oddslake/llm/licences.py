@@ -49,6 +49,23 @@ NOTICES = [
     ("unknown", "A driving licence is required for this position."),
     ("unknown", "Copyright by the authors. No part may be reproduced without written permission."),
 ]
+# How a licence is named in a tag, by identifier or by name.
+TAGS = [
+    ("mit", ["MIT"]),
+    ("apache", ["Apache-2.0", "Apache 2.0"]),
+    ("gpl", ["GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3", "GPL"]),
+    ("lgpl", ["LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "LGPL-2.1", "LGPL-3.0", "LGPLv3", "LGPL"]),
+    ("agpl", ["AGPL-3.0-only", "AGPL-3.0-or-later", "AGPL-3.0", "AGPLv3", "AGPL"]),
+    ("bsd", ["BSD-2-Clause", "BSD-3-Clause", "BSD"]),
+    ("mpl", ["MPL-2.0", "MPL 2.0", "MPL"]),
+    ("isc", ["ISC"]),
+    ("cc-by", ["CC-BY-4.0", "CC BY 4.0", "CC-BY-3.0"]),
+    ("cc-by-sa", ["CC-BY-SA-4.0", "CC BY-SA 4.0", "CC-BY-SA-3.0"]),
+    ("cc-by-nc", ["CC-BY-NC-4.0", "CC BY-NC 4.0", "CC-BY-NC-3.0"]),
+    ("cc0", ["CC0-1.0", "CC0 1.0", "CC0"]),
+    ("unlicense", ["Unlicense"]),
+]
+NOTICES += [(family, f"{tag}: {name}") for family, names in TAGS for name in names for tag in ("SPDX-License-Identifier", "License")]
 # A licence notice holds one of these word beginnings.
 ANCHORS = r"(?i)licen[cs]e|copyright|permission|redistribut|public domain|creative commons|\bCC0\b|\bCC.BY"
 # Ordinary paragraphs in the training sample.

@@ -25,3 +25,11 @@ def test_names_families_and_leaves_other_text_alone(spark):
 def test_empty_table(spark, tmp_path):
     frame(spark, ["a"]).where("false").write.parquet(str(tmp_path / "documents.parquet"))
     assert licences.document_licences(spark, str(tmp_path)).count() == 0
+
+
+def test_short_tags_are_notices(spark):
+    tags = [(f"{tag}: {name}", family) for family, names in licences.TAGS for name in names for tag in ("# SPDX-License-Identifier", "License")]
+    other = ["License: see the customer agreement", "License: none"]
+    texts = [t for t, _ in tags] + other + PROSE
+    rows = licences.find_notices(frame(spark, texts)).collect()
+    assert {(r["doc_id"], r["family"]) for r in rows} == {(i, f) for i, (_, f) in enumerate(tags)}
