@@ -44,15 +44,15 @@ def _json(line: Column) -> Column:
     """The line as first item of a JSON array that ends in a marker.
 
     The parser ignores text after a complete value.  Inside the array such
-    text is an error, or it takes the marker's place (see ``_one_value``).
+    text is an error, or it takes the marker's place.  The marker is the
+    line's own hash, which no line can hold by chance.
     """
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"end"]')))
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line).cast("string"), F.lit("]")))
 
 
-def _one_value(wrapped: Column) -> Column:
+def _one_value(wrapped: Column, line: Column) -> Column:
     """Whether the wrapped line is exactly one JSON value."""
-    marker = F.try_variant_get(wrapped, "$[1]", "string") == F.lit("end")
-    return F.coalesce(marker, F.lit(False)) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(line), F.lit(False))
 
 
 def parse_book_lines(lines: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def parse_book_lines(lines: DataFrame) -> DataFrame:
     v = _json(F.col("line"))
     parsed = lines.select("file_path", "line_no", "line", v.alias("_v"))
     status = (
-        F.when(~_one_value(F.col("_v")), F.lit("bad_json"))
+        F.when(~_one_value(F.col("_v"), F.col("line")), F.lit("bad_json"))
         .when(F.col("line").startswith("{"), F.lit("ok"))
         .otherwise(F.lit("not_object"))
     )
@@ -110,7 +110,7 @@ def quarantine_bad_files(lines: DataFrame) -> DataFrame:
         "file_path",
         "line_no",
         F.when(
-            ~F.col("line").startswith("{") & _one_value(_json(F.col("line"))), F.col("line_no")
+            ~F.col("line").startswith("{") & _one_value(_json(F.col("line")), F.col("line")), F.col("line_no")
         ).alias("_bad"),
     )
     per_file = flagged.groupBy("file_path").agg(

@@ -111,17 +111,23 @@ def market_history(versions: DataFrame) -> DataFrame:
     )
 
 
+def token_pairs(latest: DataFrame) -> DataFrame:
+    """``condition_id, yes_token, no_token`` of latest versions, and whether
+    the market is ``listed``: whether it has two tokens."""
+    return latest.select(
+        "condition_id",
+        F.get(F.col("asset_ids"), 0).alias("yes_token"),
+        F.get(F.col("asset_ids"), 1).alias("no_token"),
+        (F.coalesce(F.size("asset_ids"), F.lit(0)) >= 2).alias("listed"),
+    )
+
+
 def market_token_index(versions: DataFrame) -> DataFrame:
     """``condition_id -> (yes_token, no_token)`` from the latest versions.
 
     Markets whose latest version lists fewer than two tokens are absent.
     """
-    latest = latest_versions(versions)
-    return latest.filter(F.size("asset_ids") >= 2).select(
-        "condition_id",
-        F.get(F.col("asset_ids"), 0).alias("yes_token"),
-        F.get(F.col("asset_ids"), 1).alias("no_token"),
-    )
+    return token_pairs(latest_versions(versions)).filter("listed").drop("listed")
 
 
 def merge_latest(current: DataFrame, arriving: DataFrame) -> DataFrame:

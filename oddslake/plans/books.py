@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddslake.functions.text import has_text, strip_space
@@ -14,15 +14,19 @@ from oddslake.operators import markets as mk
 from oddslake.operators import sampling
 from oddslake.plans.dataset import BOOK_ARCHIVE, BOOK_ROOT, SNAPSHOT_CLOCK, load
 from oddslake.plans.trades import outcome_counts
-from oddslake.plans.warehouse import MONTH, Warehouse, new_load
+from oddslake.plans.merging import merge_loads
+from oddslake.plans.warehouse import MERGED, MONTH, Warehouse, new_load
 from oddslake.schemas import SNAPSHOT_COLUMNS
 from oddslake.sources.books import (
-    FILE_LINES_DDL, book_file_pattern, decompress_files, lines_of_readable_files, scan_book_lines,
+    FILE_LINES_DDL, book_file_pattern, book_files_in, decompress_files, lines_of_readable_files, scan_book_lines,
 )
 
 SNAPSHOTS_TABLE = "orderbook_snapshots"
 BOOK_REJECTS_TABLE = "book_rejects"
 FILES_DONE_TABLE = "book_files_done"
+# How much a book import reads before it records its files as done.
+LINES_PER_GROUP = 100_000_000
+BYTES_PER_GROUP = 100 << 30
 BOOK_OUTCOMES = ("accepted",) + bk.BOOK_REASONS
 
 
@@ -70,6 +74,54 @@ def import_book_lines(
     return load
 
 
+def file_groups(files: DataFrame, size: str, group_size: int) -> list[tuple[str, str]]:
+    """The first and last path of groups of files, in path order.
+
+    ``files`` has one row per file; a group ends with the file that brings the
+    sum of column ``size`` to ``group_size``.
+    """
+    # One short row per file, so a single task can add them up.
+    so_far = F.sum(size).over(Window.orderBy("file_path")) - F.col(size)
+    grouped = files.select("file_path", F.floor(so_far / F.lit(group_size)).alias("_group"))
+    ends = grouped.groupBy("_group").agg(F.min("file_path"), F.max("file_path")).orderBy("_group")
+    return [(r[1], r[2]) for r in ends.collect()]
+
+
+def files_to_do(wh: Warehouse, files: DataFrame) -> DataFrame:
+    if not wh.exists(FILES_DONE_TABLE):
+        return files
+    return files.join(wh.read(FILES_DONE_TABLE).select("file_path"), "file_path", "left_anti")
+
+
+def import_books_by_group(
+    wh: Warehouse, lines: DataFrame, index: DataFrame, ingested_at: Column, lines_per_group: int = LINES_PER_GROUP
+) -> int:
+    """Import a line table group by group; returns the number of groups.
+
+    A group is a range of paths, so a table in path order is read about once.
+    Each is recorded as it ends: started again after a stop, the import goes
+    on with the files that are not finished.
+    """
+    waiting = files_to_do(wh, lines.groupBy("file_path").agg(F.count("*").alias("line_count")))
+    groups = file_groups(waiting, "line_count", lines_per_group)
+    for first, last in groups:
+        import_book_lines(wh, lines.filter(F.col("file_path").between(first, last)), index, ingested_at, resume=True)
+    return len(groups)
+
+
+def import_book_folder(
+    wh: Warehouse, folder: str, index: DataFrame, ingested_at: Column, bytes_per_group: int = BYTES_PER_GROUP
+) -> int:
+    """Import the compressed files of a folder group by group, as
+    :func:`import_books_by_group` does with lines."""
+    files = book_files_in(wh.spark, folder).withColumnRenamed("path", "file_path")
+    groups = file_groups(files_to_do(wh, files), "length", bytes_per_group)
+    for first, last in groups:
+        group = files_to_do(wh, files.filter(F.col("file_path").between(first, last)))
+        import_book_files(wh, group.select(F.col("file_path").alias("path")), index, ingested_at)
+    return len(groups)
+
+
 def import_book_files(
     wh: Warehouse, files: DataFrame, index: DataFrame, ingested_at: Column, job: str = "book_files", batch: int | None = None
 ) -> str:
@@ -88,6 +140,13 @@ def import_book_files(
         return import_book_lines(wh, texts, index, ingested_at, job=job, batch=batch, files=status.drop("decoded"))
 
 
+def merge_snapshot_loads(wh: Warehouse) -> int:
+    """Merge the loads of finished book imports in the snapshot table."""
+    done = wh.loads(FILES_DONE_TABLE)
+    unfinished = {load for load in wh.loads(SNAPSHOTS_TABLE) - done if not load.startswith(MERGED)}
+    return merge_loads(wh, SNAPSHOTS_TABLE, unfinished)
+
+
 def file_results(outcomes: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Rows written, lines skipped and the reason of failure, per file."""
     reason = F.col("reject_reason")
@@ -155,7 +214,7 @@ def _valid_books(spark: SparkSession, root: str) -> DataFrame:
 
 def load_books(spark: SparkSession, root: str) -> Warehouse:
     wh = Warehouse.fresh(spark)
-    import_book_lines(wh, book_lines(spark, root), token_index(spark, root), F.lit(SNAPSHOT_CLOCK))
+    import_books_by_group(wh, book_lines(spark, root), token_index(spark, root), F.lit(SNAPSHOT_CLOCK))
     return wh
 
 

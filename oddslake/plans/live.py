@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from oddslake.functions import text
 from oddslake.functions import trades as tf
 from oddslake.functions.joins import small_side
-from oddslake.operators import markets as mk
 from oddslake.operators import trades as tr
+from oddslake.plans.books import stored_token_index
 from oddslake.plans.dataset import SNAPSHOT_CLOCK, load
 from oddslake.plans.trades import outcome_counts
 from oddslake.plans.warehouse import Warehouse
@@ -24,12 +24,8 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return scan_live_events(load(spark, root, "live_trade_events"))
 
 
-def _index(spark: SparkSession, root: str) -> DataFrame:
-    return mk.market_token_index(load(spark, root, "market_versions"))
-
-
 def _with_tokens(spark: SparkSession, root: str, keep_unknown_asset: bool) -> DataFrame:
-    index = small_side(_index(spark, root).withColumnRenamed("condition_id", "_cid"))
+    index = small_side(stored_token_index(spark, root).withColumnRenamed("condition_id", "_cid"))
     joined = _events(spark, root).join(index, F.col("condition_id") == F.col("_cid"), "inner")
     is_yes = tf.resolved_asset(F.col("asset_id"), F.col("yes_token"), F.col("no_token"))
     out = joined.withColumn("is_yes", is_yes)
@@ -54,7 +50,7 @@ def trade_sign(spark: SparkSession, root: str) -> DataFrame:
 
 def canonicalize_live_trades(spark: SparkSession, root: str) -> DataFrame:
     """Canonical trades of the live events that resolve."""
-    return tr.canonicalize_live_trades(_events(spark, root), _index(spark, root), on_invalid="drop")
+    return tr.canonicalize_live_trades(_events(spark, root), stored_token_index(spark, root), on_invalid="drop")
 
 
 def conform_table(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +61,7 @@ def conform_table(spark: SparkSession, root: str) -> DataFrame:
 def live_trade_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine of live events that can't be stored, with their first
     reason, written and read back."""
-    rejects = tr.live_trade_rejects(tr.label_live_events(_events(spark, root), _index(spark, root)))
+    rejects = tr.live_trade_rejects(tr.label_live_events(_events(spark, root), stored_token_index(spark, root)))
     wh = Warehouse.fresh(spark)
     wh.append_rows(rejects, "live_trade_rejects")
     return wh.read("live_trade_rejects").select(rejects.columns)
@@ -73,7 +69,7 @@ def live_trade_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def live_trade_audit(spark: SparkSession, root: str) -> DataFrame:
     """Outcome counts of every live event."""
-    labelled = tr.label_live_events(_events(spark, root), _index(spark, root))
+    labelled = tr.label_live_events(_events(spark, root), stored_token_index(spark, root))
     outcome = F.coalesce(F.col("reject_reason"), F.lit("accepted"))
     return outcome_counts(labelled.select(outcome.alias("o")), "o", LIVE_OUTCOMES, "event_count")
 

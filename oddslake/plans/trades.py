@@ -50,8 +50,8 @@ def import_trade_rows(wh: Warehouse, fills: DataFrame, markets: DataFrame, now)
             *[F.count_if(F.col("reject_reason") == F.lit(r)).alias(r) for r in tr.TRADE_REASONS],
             F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
         )
-        wh.append_facts(tr.trade_rows(labelled, now), TRADES_TABLE)
         wh.metrics["trade_outcomes"] = counts.first().asDict()
+        wh.append_facts(tr.trade_rows(labelled, now), TRADES_TABLE, rows=wh.metrics["trade_outcomes"]["accepted"])
     wh.metrics["trade_rows"] = wh.read(TRADES_TABLE).count()
 
 

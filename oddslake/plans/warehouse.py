@@ -21,7 +21,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddslake.functions.time import month_key
@@ -37,27 +37,41 @@ ROWS_PER_FILE = 5_000_000
 # A partition of a fact table: its month and its load.
 Part = tuple[int, str]
 
+# Tables with names that end so hold cold rows and lie in a place of their own.
+COLD = "_cold"
+
+# Which partitions a merged load replaces; see :mod:`oddslake.plans.merging`.
+MERGES_TABLE = "merged_loads"
+MERGED = "merged-"
+
 
 def new_load(job: str) -> str:
     """A fresh load id of a job; ids of one job start with its name."""
     return f"{job}-{uuid.uuid4().hex[:12]}"
 
 
+def _in_parts(parts: Iterable[Part]) -> Column:
+    return F.concat_ws("/", MONTH, LOAD).isin([f"{month}/{load}" for month, load in parts])
+
+
 class Warehouse:
     """A catalog database at ``location`` holding the stored tables."""
 
-    def __init__(self, spark: SparkSession, location: str, database: str):
+    def __init__(self, spark: SparkSession, location: str, database: str, cold_location: str | None = None):
+        """``cold_location`` is where tables of cold rows lie, which can be a
+        cheaper store; by default a folder beside ``location``."""
         self.spark = prepare(spark)
         self.location = location.rstrip("/")
+        self.cold_location = (cold_location or self.location + "-cold").rstrip("/")
         self.database = database
         self.metrics: dict[str, object] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}'")
 
     @classmethod
-    def fresh(cls, spark: SparkSession, label: str = "oddslake") -> "Warehouse":
+    def fresh(cls, spark: SparkSession, label: str = "oddslake", cold_location: str | None = None) -> "Warehouse":
         """A new, empty warehouse below the cluster's shared folder."""
         run = uuid.uuid4().hex[:12]
-        return cls(spark, f"{shared_dir(spark)}/{label}/{run}", f"{label}_{run}")
+        return cls(spark, f"{shared_dir(spark)}/{label}/{run}", f"{label}_{run}", cold_location)
 
     # -- names and reads -----------------------------------------------------
 
@@ -68,7 +82,30 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
+        rows = self.spark.table(self.name(table))
+        hidden = self.hidden_parts(table) if {MONTH, LOAD} <= set(rows.columns) else None
+        return rows.filter(~_in_parts(hidden)) if hidden else rows
+
+    def merge_notes(self, table: str) -> dict[str, set[Part]]:
+        """The partitions that each merged load of a table replaces."""
+        notes: dict[str, set[Part]] = {}
+        if self.exists(MERGES_TABLE):
+            for r in self.read(MERGES_TABLE).filter(F.col("table_name") == table).collect():
+                notes.setdefault(r[LOAD], set()).add((r.month, r.source_load))
+        return notes
+
+    def hidden_parts(self, table: str) -> set[Part]:
+        """Partitions of a fact table that readers skip.
+
+        During a merge both the loads and their merged copy are stored.  The
+        copy counts from the moment that its note is written, and the loads
+        until then.
+        """
+        if not self.exists(MERGES_TABLE):
+            return set()
+        notes = self.merge_notes(table)
+        replaced = set().union(*notes.values())
+        return {part for part in self.parts(table) if part in replaced or (part[1].startswith(MERGED) and part[1] not in notes)}
 
     def count(self, table: str) -> DataFrame:
         """One-row frame with the table's total row count (0 if absent)."""
@@ -97,10 +134,7 @@ class Warehouse:
     def read_parts(self, table: str, parts: Iterable[Part]) -> DataFrame:
         """The rows of the given partitions of a fact table."""
         parts = list(parts)
-        return self.read(table).filter(
-            F.col(MONTH).isin(sorted({month for month, _ in parts}))
-            & F.concat_ws("/", MONTH, LOAD).isin([f"{month}/{load}" for month, load in parts])
-        )
+        return self.read(table).filter(F.col(MONTH).isin(sorted({month for month, _ in parts})) & _in_parts(parts))
 
     def read_range(self, table: str, start, end, ts: str = "timestamp") -> DataFrame:
         """Rows with ``start <= ts < end``, scanning only overlapping months.
@@ -127,7 +161,8 @@ class Warehouse:
         fields = [f for f in df.schema.fields if f.name not in partition_by] + [df.schema[c] for c in partition_by]
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet {partitions}")
+        place = f"LOCATION '{self.cold_location}/{table}'" if table.endswith(COLD) else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet {partitions} {place}")
 
     def append_rows(self, df: DataFrame, table: str, sort_by: str = "condition_id") -> None:
         """Append rows to an unpartitioned table, sorted within each file."""
@@ -146,19 +181,25 @@ class Warehouse:
         finally:
             conf.set(key, before)
 
-    def _overwrite_facts(self, df: DataFrame, table: str) -> None:
-        clustered = df.repartitionByRange(*FACT_ORDER).sortWithinPartitions(*FACT_ORDER)
+    def _overwrite_facts(self, df: DataFrame, table: str, rows: int | None = None) -> None:
+        """Write fact rows clustered by market and time.
+
+        With their number known, they are cut into ranges of at most about
+        ROWS_PER_FILE; otherwise adaptive execution joins small ranges.
+        """
+        ranges = [max(1, -(-rows // ROWS_PER_FILE))] if rows is not None else []
+        clustered = df.repartitionByRange(*ranges, *FACT_ORDER).sortWithinPartitions(*FACT_ORDER)
         self.overwrite_partitions(clustered, table, [MONTH, LOAD])
 
-    def append_facts(self, df: DataFrame, table: str, load: str | None = None) -> None:
-        """Add fact rows as one load.
+    def append_facts(self, df: DataFrame, table: str, load: str | None = None, rows: int | None = None) -> None:
+        """Add fact rows as one load; ``rows`` is their number, if known.
 
         Rows that the table already has of this load are replaced, also in
         months that ``df`` no longer touches.
         """
         load = load or new_load("append")
         self.drop_loads(table, {load})
-        self._overwrite_facts(df.withColumns({MONTH: month_key(F.col("timestamp")), LOAD: F.lit(load)}), table)
+        self._overwrite_facts(df.withColumns({MONTH: month_key(F.col("timestamp")), LOAD: F.lit(load)}), table, rows)
 
     def append_load(self, df: DataFrame, table: str, load: str) -> None:
         """Add rows as one load to a table partitioned by load alone,

@@ -145,9 +145,9 @@ def decompress_files(batches):
                                 "line": [None], "file_error": [error or ""]})
 
 
-def book_file_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every ``*.jsonl.zst`` file directly in a folder."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*" + BOOK_SUFFIX).load(folder).select("path")
+def book_files_in(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and ``length`` of the ``*.jsonl.zst`` files directly in a folder."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*" + BOOK_SUFFIX).load(folder).select("path", "length")
 
 
 def lines_of_readable_files(file_rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from oddslake.operators import trades as tr
+from oddslake.plans.merging import merge_loads
 from oddslake.plans.warehouse import Warehouse
 from oddslake.schemas import TRADE_COLUMNS
 from oddslake.sources.trades import LIVE_EVENTS, scan_live_events
@@ -33,6 +34,12 @@ def write_live_batch(wh: Warehouse, events: DataFrame, index: DataFrame, batch_i
     ledger.record(wh, stream, batch_id)
 
 
+def merge_trade_loads(wh: Warehouse) -> int:
+    """Merge the loads that live batches left in the trades table, except
+    those of a batch that has not ended; returns the number merged."""
+    return merge_loads(wh, TRADES_TABLE, ledger.unfinished_loads(wh, TRADES_TABLE))
+
+
 def live_reject_counts(wh: Warehouse) -> DataFrame:
     """Dropped live events per reason, over all batches so far."""
     return wh.read(LIVE_REJECTS_TABLE).groupBy("reject_reason").agg(F.count(F.lit(1)).alias("event_count"))

@@ -162,3 +162,12 @@ def test_metrics_stay_inside_the_row(spark):
     plan = labelled._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_text_after_a_value_is_not_json(spark):
+    """Lines made up to end the wrapped text early."""
+    book = _line([("0.4", "1")], [("0.6", "1")])
+    bad = [book + ', "end"] junk', '42, "end"] junk', book + ", 1]", "42, 1", "1], [2", book + "]", book + " x", ""]
+    rows = bk.parse_book_lines(_lines(spark, [*bad, book, "42", "[1, 2]"])).orderBy("line_no").collect()
+    assert [r.status for r in rows] == ["bad_json"] * len(bad) + ["ok", "not_object", "not_object"]
+    assert bk.quarantine_bad_files(_lines(spark, bad)).first().status == "ok"

@@ -10,10 +10,11 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from oddslake.plans import books, retention
+from oddslake.plans import books, merging, retention
 from oddslake.plans.warehouse import Warehouse
 from oddslake.schemas import MARKETS_DDL, SNAPSHOT_COLUMNS, TRADES_DDL
 from oddslake.streaming import books as book_stream
+from oddslake.streaming import ledger
 from oddslake.streaming import trades as trade_stream
 
 UTC = dt.timezone.utc
@@ -149,6 +150,78 @@ def test_moves(spark, monkeypatch):
     assert [len(part) for part in result(wh)] == [3, 2]
 
 
+def test_cold_rows_lie_elsewhere(spark, tmp_path):
+    wh = Warehouse.fresh(spark, cold_location=str(tmp_path / "archive"))
+    wh.append_facts(spark.createDataFrame([trade("2025-01-05", 1), trade("2025-02-09", 2)], TRADES_DDL), "trades")
+    assert retention.move_cold_rows(wh, "trades", dt.datetime(2025, 2, 10, tzinfo=UTC)) == 1
+    tiers = {t: wh.read(t).inputFiles() for t in ("trades", "trades_cold")}
+    assert all("/archive/trades_cold/" in f for f in tiers["trades_cold"]) and not any("/archive/" in f for f in tiers["trades"])
+    found = {r.transaction_hash: r.tier for r in retention.read_tiers(wh, "trades", ["transaction_hash"]).collect()}
+    assert found == {"0x1": "cold", "0x2": "hot"}
+
+
+def test_merged_loads(spark, monkeypatch):
+    """A stopped merge shows every trade once, before and after it goes on."""
+    days = ["2025-01-05", "2025-01-01", "2025-02-01", "2025-01-05", "2025-03-01", "2025-02-20"]
+    once = lambda wh: rows(wh.read("trades").drop("load_id"))
+
+    def fresh():
+        wh = Warehouse.fresh(spark)
+        for number, day in enumerate(days):
+            wh.append_facts(spark.createDataFrame([trade(day, number)] * (1 + number % 2), TRADES_DDL), "trades", f"load-{number}")
+        return wh
+
+    def job(wh):
+        try:
+            merging.merge_loads(wh, "trades", unfinished={"load-3"})
+        finally:
+            assert once(wh) == before
+
+    before = once(fresh())
+    after_every_stop(monkeypatch, fresh, job, once)
+    wh = fresh()
+    job(wh)
+    assert [(month, load.startswith("merged-")) for month, load in wh.parts("trades")] == [(202501, False), (202501, True), (202502, True), (202503, False)]
+    wh.append_facts(spark.createDataFrame([trade("2025-02-10", 9)], TRADES_DDL), "trades", "late")
+    assert merging.merge_loads(wh, "trades") == 4 and merging.merge_loads(wh, "trades") == 0
+    assert wh.months("trades") == [202501, 202502, 202503] and len(wh.parts("trades")) == 3
+    assert len(once(wh)) == len(before) + 1
+    february = wh.read("trades").filter("yyyymm = 202502")
+    assert len(february.inputFiles()) == 1 and [r.timestamp.day for r in february.collect()] == [1, 10, 20, 20]
+    assert len(wh.merge_notes("trades")) == 1
+
+
+def test_unfinished_live_batches_are_not_merged(spark):
+    wh = Warehouse.fresh(spark)
+    stream = ledger.stream_id("live_trades", "somewhere")
+    for number in range(3):
+        wh.append_facts(spark.createDataFrame([trade("2025-01-05", number)], TRADES_DDL), "trades", f"{stream}-{number}")
+    assert len(ledger.unfinished_loads(wh, "trades")) == 3
+    ledger.record(wh, stream, 1)
+    assert ledger.unfinished_loads(wh, "trades") == {f"{stream}-2"}
+    assert trade_stream.merge_trade_loads(wh) == 2 and wh.read("trades").count() == 3
+
+
+def test_book_import_goes_on_with_unfinished_files(spark, monkeypatch):
+    """Two files of two lines a group; the second group fails at first."""
+    lines = spark.createDataFrame(
+        [(f"orderbook/{name}.jsonl.zst", n, book("yes", 1735689600000 + n)) for name in "abcde" for n in (1, 2)],
+        "file_path string, line_no bigint, line string",
+    )
+    job = lambda wh: books.import_books_by_group(wh, lines, index(spark), F.current_timestamp(), lines_per_group=4)
+    wh = Warehouse.fresh(spark)
+    with monkeypatch.context() as patch:
+        stop_before(patch, 5)
+        with pytest.raises(Exception, match="Stopped"):
+            job(wh)
+    done = wh.read(books.FILES_DONE_TABLE)
+    assert sorted(r.file_path[10] for r in done.collect()) == ["a", "b"]
+    first = wh.loads(books.FILES_DONE_TABLE)
+    assert job(wh) == 2 and job(wh) == 0
+    assert first < wh.loads(books.FILES_DONE_TABLE) and wh.read(books.SNAPSHOTS_TABLE).count() == 10
+    assert books.merge_snapshot_loads(wh) == 3 and wh.read(books.SNAPSHOTS_TABLE).count() == 10
+
+
 def test_market_swap_keeps_a_table(spark):
     from oddslake.plans import markets
 
@@ -181,12 +254,19 @@ def test_compressed_files(spark, monkeypatch, tmp_path):
         stream = book_stream.landing_files(spark, str(tmp_path), max_files=4)
         book_stream.start_book_files(stream, lambda: index(spark), wh, wh.location + "/_checkpoint").awaitTermination()
 
+    def check(wh):
+        assert wh.read(books.SNAPSHOTS_TABLE).select(SNAPSHOT_COLUMNS).count() == 4
+        results = {r.file_path.rsplit("/", 1)[1].split(".")[0]: (r.rows_written, r.failure is None) for r in wh.read(books.FILES_DONE_TABLE).collect()}
+        assert results == {name: (2, True) if name in ("good", "frames") else (0, False) for name in files}
+
     wh = Warehouse.fresh(spark)
     with monkeypatch.context() as patch:
         stop_before(patch, 2)
         with pytest.raises(Exception, match="Stopped"):
             job(wh)
     job(wh)
-    assert wh.read(books.SNAPSHOTS_TABLE).select(SNAPSHOT_COLUMNS).count() == 4
-    results = {r.file_path.rsplit("/", 1)[1].split(".")[0]: (r.rows_written, r.failure is None) for r in wh.read(books.FILES_DONE_TABLE).collect()}
-    assert results == {name: (2, True) if name in ("good", "frames") else (0, False) for name in files}
+    check(wh)
+    wh = Warehouse.fresh(spark)
+    in_groups = lambda: books.import_book_folder(wh, str(tmp_path), index(spark), F.current_timestamp(), bytes_per_group=200)
+    assert in_groups() > 1 and in_groups() == 0
+    check(wh)
