@@ -7,9 +7,9 @@ that hold it.  Documents with the same set of lines are copies of one page and
 count once.  Lines over the limit count as boilerplate; a document that is left
 with too few words without them is depleted.
 
-Edited copies of one page make its lines look like boilerplate, too.  They
-differ from pages of menus in that the lines of their own resemble the common
-ones, or that they have none; the first document of such a group stays.
+Copies of an article that differ in a line or two look like pages under one
+menu.  So that no text is lost altogether, the first of the depleted documents
+that share their rarest boilerplate line stays.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddslake.llm.tables import RunTables, documents
+from oddslake.functions.joins import estimated_bytes, small_side
+from oddslake.llm.tables import RunTables, documents, join_groups
 from oddslake.llm.words import LOWER, Block, blocks, mixed, range_hashes, windows
 
 # A line is boilerplate in this share of a host's documents, and in this
@@ -37,9 +38,9 @@ SYMBOL = np.zeros(256, bool)
 SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-# A line's hash, its words, and the least hash of its three-word windows, which
-# an edited copy of the line mostly shares.
-LINES = "array<struct<line:long,words:long,like:long>>"
+LINES = "array<struct<line:long,words:long>>"
+# Largest list of boilerplate lines that is sent to every executor.
+BROADCAST_BYTES = 32 << 20
 
 
 def per_text(block: Block, text: np.ndarray, amount: np.ndarray | None = None) -> np.ndarray:
@@ -63,9 +64,8 @@ def repeat_words(block: Block, hashes: np.ndarray, size: int = 3) -> np.ndarray:
 def lines_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lines with a word: start, end and text number, as bytes' positions."""
     stops = np.union1d(np.flatnonzero(block.data == 10), block.bounds[1:])
-    stops = stops[np.searchsorted(block.starts, stops) > 0] if len(block.starts) else stops[:0]
     # Between two stops lies one line; keep those in which a word starts.
-    begins = np.concatenate(([0], stops[:-1])) if len(stops) else stops
+    begins = np.concatenate(([0], stops[:-1]))
     held = np.searchsorted(block.starts, stops) > np.searchsorted(block.starts, begins)
     begins, stops = begins[held], stops[held]
     text = np.searchsorted(block.bounds, block.starts[np.searchsorted(block.starts, begins)], "right") - 1
@@ -74,18 +74,6 @@ def lines_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begins, stops, text
 
 
-def least_windows(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, size: int = 3) -> np.ndarray:
-    """The least hash of the windows inside each word range; a range that is
-    shorter than a window has the hash of its first word."""
-    every = np.append(windows(hashes, size), np.uint64(0))
-    least = hashes[low]
-    whole = high - low >= size
-    if whole.any():
-        edges = np.stack((low[whole], high[whole] - size + 1), axis=1).ravel()
-        least[whole] = np.minimum.reduceat(every, edges)[::2]
-    return least
-
-
 def measure_block(block: Block) -> tuple[list[np.ndarray], np.ndarray, list[list[dict]]]:
     """The counts of each text, a hash of its set of normalised lines, and
     these lines."""
@@ -107,18 +95,16 @@ def measure_block(block: Block) -> tuple[list[np.ndarray], np.ndarray, list[list
     ]
 
     low, high = np.searchsorted(block.starts, begins), np.searchsorted(block.starts, stops)
-    plain = block.word_hashes(NORMAL)
-    normal = range_hashes(plain, low, high)
-    like = least_windows(plain, low, high).view(np.int64)
+    normal = range_hashes(block.word_hashes(NORMAL), low, high)
     size = high - low
     border = np.searchsorted(owner, np.arange(len(block.first)))
     lines, page = [], np.zeros(len(block.first) - 1, np.uint64)
     for i in range(len(block.first) - 1):
         a, b = border[i], border[i + 1]
-        line, at, kind = np.unique(normal[a:b], return_index=True, return_inverse=True)
+        line, kind = np.unique(normal[a:b], return_inverse=True)
         words = np.bincount(kind, size[a:b], len(line)).astype(np.int64)
         page[i] = mixed(line).sum(dtype=np.uint64)
-        lines.append([{"line": h, "words": w, "like": k} for h, w, k in zip(line.view(np.int64).tolist(), words.tolist(), like[a:b][at].tolist())])
+        lines.append([{"line": h, "words": w} for h, w in zip(line.view(np.int64).tolist(), words.tolist())])
     return counts, page.view(np.int64), lines
 
 
@@ -127,7 +113,7 @@ def measure(docs: DataFrame) -> DataFrame:
     of lines), and its lines."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64()), ("like", pa.int64())]))
+        kind = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())]))
         for batch in batches:
             for block in blocks(batch.column(2)):
                 counts, page, lines = measure_block(block)
@@ -140,24 +126,11 @@ def measure(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), "text").mapInArrow(run, schema)
 
 
-def first_copies(depleted: DataFrame, common: DataFrame) -> DataFrame:
-    """The doc_id of the first document of each group of edited copies.
-
-    ``common`` has the boilerplate lines: host, line, pages, like.  A group
-    shares the least common of them, so that copies of different pages stay
-    apart when all hold the host's menu.
-    """
-    known = common.select("host", "line", "pages")
-    alike = common.select("host", "like").distinct().withColumn("edited", F.lit(1))
-    lines = depleted.select("doc_id", "host", F.inline("lines")).join(F.broadcast(known), ["host", "line"], "left")
-    lines = lines.join(F.broadcast(alike), ["host", "like"], "left")
-    own = F.col("pages").isNull()
-    copies = lines.groupBy("host", "doc_id").agg(
-        F.min(F.when(~own, F.struct("pages", "line"))).alias("group"),
-        F.count(F.when(own, 1)).alias("own"),
-        F.count(F.when(own & F.col("edited").isNotNull(), 1)).alias("edited"),
-    )
-    return copies.where("own = 0 or edited > 0").groupBy("host", "group").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+def boilerplate_of(lines: DataFrame, common: DataFrame) -> DataFrame:
+    """The boilerplate among the lines, with the number of its documents."""
+    if estimated_bytes(common) <= BROADCAST_BYTES:
+        return lines.join(F.broadcast(common), ["host", "line"])
+    return join_groups(lines, common, ["host", "line"], "documents")
 
 
 def judge(docs: DataFrame, host_share: float = HOST_SHARE, host_documents: int = HOST_DOCUMENTS) -> DataFrame:
@@ -166,26 +139,32 @@ def judge(docs: DataFrame, host_share: float = HOST_SHARE, host_documents: int =
 
     A document fails at once with fewer than 50 words or with more than half
     of them in repeated three-word windows.  Null texts have no words; a null
-    source is a host of its own, together with the empty one.
+    source is a host of its own, together with the empty one.  Rows that stand
+    in the table several times each get the result they would get alone.
     """
     tables = RunTables(docs.sparkSession)
-    measured = tables.save(measure(docs), "measured")
-    lines = measured.select("doc_id", "host", "page", F.inline("lines"))
-    pages = lines.groupBy("host", "line", "page").agg(F.min("like").alias("like")).groupBy("host", "line").agg(F.count("*").alias("pages"), F.min("like").alias("like"))
-    hosts = measured.groupBy("host").agg(F.count("*").alias("documents"))
-    # A host has at most 1 / host_share boilerplate lines per line of an
-    # average document, so the list stays small enough to broadcast.
-    common = pages.where(F.col("pages") >= host_documents).join(F.broadcast(hosts), "host").where(F.col("pages") > host_share * F.col("documents"))
-    common = tables.save(common.select("host", "line", "pages", "like"), "common")
-    removed = lines.join(F.broadcast(common.select("host", "line")), ["host", "line"]).groupBy("doc_id").agg(F.sum("words").alias("boilerplate_words"))
+    # Rows are told apart by a number that is fixed once the table is stored.
+    measured = tables.save(measure(docs).withColumn("row", F.monotonically_increasing_id()), "measured")
+    lines = measured.select("doc_id", "row", "host", "page", F.inline("lines"))
+    held = lines.select("host", "line", "page").distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
+    hosts = tables.save(measured.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("host_documents")), "hosts")
+    frequent = held.where(F.col("documents") >= host_documents).join(small_side(hosts, BROADCAST_BYTES), "host")
+    common = tables.save(frequent.where(F.col("documents") > host_share * F.col("host_documents")).drop("host_documents"), "common")
+    removed = boilerplate_of(lines, common).groupBy("row").agg(
+        F.sum("words").alias("boilerplate_words"), F.min(F.struct("documents", "line")).alias("rarest")
+    )
     n = F.col("n_words")
     failed = (n < 50) | (100 * F.col("n_repeat_words") > 50 * n)
     gone = F.coalesce("boilerplate_words", F.lit(0))
-    rich = n - gone >= KEPT_WORDS * n
-    judged = measured.join(removed, "doc_id", "left")
-    first = first_copies(judged.where(~failed & ~rich), common).withColumn("first", F.lit(True))
-    return judged.drop("lines", "host", "page").join(first, "doc_id", "left").select(
-        "doc_id", *COUNTS, failed.alias("base_failed"), (~failed & (rich | F.col("first").isNotNull())).alias("kept"), gone.alias("boilerplate_words")
+    judged = measured.drop("lines", "page").join(removed, "row", "left").select(
+        "row", "doc_id", "host", *COUNTS, "rarest", failed.alias("base_failed"), gone.alias("boilerplate_words"), (~failed & (n - gone >= KEPT_WORDS * n)).alias("rich")
+    )
+    judged = tables.save(judged, "judged")
+    first = judged.where("not base_failed and not rich").groupBy("host", "rarest").agg(F.min("doc_id").alias("doc_id"))
+    first = first.select("doc_id").distinct().withColumn("first", F.lit(True))
+    # A null id is compared with nothing.
+    return judged.join(first, "doc_id", "left").select(
+        "doc_id", *COUNTS, "base_failed", (F.col("rich") | (~F.col("base_failed") & F.col("first").isNotNull())).alias("kept"), "boilerplate_words"
     )
 
 
