@@ -39,10 +39,10 @@ GENERATED = 3000
 
 
 def pattern_spans(docs: DataFrame) -> DataFrame:
-    """All pattern matches: doc_id, kind, rank, start, end, value.
+    """All pattern matches: doc_id, text_key, kind, rank, start, end, value.
 
     Positions count code points; matches of one kind are leftmost and do not
-    overlap.  A match's start is the summed length of everything before it:
+    overlap.  Rows with the same id and text have their matches listed once.  A match's start is the summed length of everything before it:
     the pieces between matches and the earlier matches.
     """
     found = [
@@ -54,15 +54,18 @@ def pattern_spans(docs: DataFrame) -> DataFrame:
         )
         for rank, (_, pattern, group, _) in enumerate(PATTERNS)
     ]
-    rows = docs.select("doc_id", F.explode(F.array(*found)).alias("f")).where("f.hits is not null")
+    match = ["doc_id", "text_key", "rank"]
+    rows = docs.select("doc_id", "text_key", F.explode(F.array(*found)).alias("f")).where("f.hits is not null")
     # The last gap has no match after it, so its row has a null hit.
-    rows = rows.select("doc_id", "f.rank", F.posexplode(F.arrays_zip("f.gaps", "f.hits", "f.values")).alias("i", "m"))
-    rows = rows.where("m.hits is not null").select("doc_id", "rank", "i", F.col("m.gaps").alias("gap"), F.length("m.hits").alias("width"), F.col("m.values").alias("value"))
-    done = Window.partitionBy("doc_id", "rank").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.select("doc_id", "text_key", "f.rank", F.posexplode(F.arrays_zip("f.gaps", "f.hits", "f.values")).alias("i", "m"))
+    rows = rows.where("m.hits is not null").select(*match, "i", F.col("m.gaps").alias("gap"), F.length("m.hits").alias("width"), F.col("m.values").alias("value"))
+    # Dealt out once, for both steps.
+    rows = rows.repartition(*match).dropDuplicates([*match, "i"])
+    done = Window.partitionBy(match).orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.col("width")).over(done)
     kinds = F.array(*[F.lit(kind) for kind, *_ in PATTERNS])
     least = F.array(*[F.lit(length) for *_, length in PATTERNS])
-    spans = rows.select("doc_id", F.get(kinds, "rank").alias("kind"), "rank", (end - F.col("width")).alias("start"), end.alias("end"), "value")
+    spans = rows.select("doc_id", "text_key", F.get(kinds, "rank").alias("kind"), "rank", (end - F.col("width")).alias("start"), end.alias("end"), "value")
     mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
     return spans.where((F.length("value") >= F.get(least, "rank")) & ((F.col("kind") != "random") | mixed))
 
@@ -74,8 +77,8 @@ def labelled_samples(docs: DataFrame, spans: DataFrame) -> DataFrame:
     packed = F.base64(F.unhex(digest))
     made = spark.range(GENERATED).select(F.explode(F.array(digest, packed, F.upper(packed), F.lower(packed))).alias("value"))
     known = spans.where(F.col("kind").isin(BASE_KINDS)).select("value")
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
-    words = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{6,}"), F.lit(0))).alias("value"))
+    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
+    words = docs.join(F.broadcast(chosen), "doc_id", "left_semi").distinct().select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{6,}"), F.lit(0))).alias("value"))
     return made.union(known).withColumn("random", F.lit(1)).union(words.withColumn("random", F.lit(0)))
 
 
@@ -103,18 +106,23 @@ def log_ratio(value: Column, ratios: list[float]) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), step)
 
 
+def text_key() -> Column:
+    return F.xxhash64(text_or_empty()).alias("text_key")
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """All reported spans: doc_id, kind, rank, start, end, value.
+    """All reported spans: doc_id, text_key, kind, rank, start, end, value.
 
     A ``random`` span that overlaps a pattern's span is left out.  Null and
-    empty texts have no spans.
+    empty texts have no spans.  ``text_key`` tells rows with the same id and
+    different texts apart; equal rows have their spans listed once.
     """
     tables = RunTables(docs.sparkSession)
-    docs = docs.select("doc_id", text_or_empty().alias("text"))
+    docs = docs.select("doc_id", text_or_empty().alias("text"), text_key())
     spans = tables.save(pattern_spans(docs), "spans")
     ratios = train_ratios(labelled_samples(docs, spans))
     base = F.col("kind") != "random"
-    by_start = Window.partitionBy("doc_id").orderBy("start", F.col("rank").desc())
+    by_start = Window.partitionBy("doc_id", "text_key").orderBy("start", F.col("rank").desc())
     earlier = F.max(F.when(base, F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     later = F.min(F.when(base, F.col("start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
     alone = F.coalesce(earlier <= F.col("start"), F.lit(True)) & F.coalesce(later >= F.col("end"), F.lit(True))
@@ -131,11 +139,11 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root)
     item = F.struct("start", "rank", F.concat_ws(":", "kind", "start", "end").alias("text"))
     of = lambda kind: F.count(F.when(F.col("kind") == kind, 1)).alias(f"n_{kind}")
-    listed = find_secrets(docs).groupBy("doc_id").agg(*map(of, [*BASE_KINDS, "random"]), F.array_sort(F.collect_list(item)).alias("items"))
+    listed = find_secrets(docs).groupBy("doc_id", "text_key").agg(*map(of, [*BASE_KINDS, "random"]), F.array_sort(F.collect_list(item)).alias("items"))
     base_rank = len(BASE_KINDS)
     joined = lambda items: F.coalesce(F.array_join(F.transform(items, lambda x: x["text"]), ","), F.lit(""))
     count = lambda kind: F.coalesce(f"n_{kind}", F.lit(0)).alias(f"n_{kind}")
-    return docs.select("doc_id").join(listed, "doc_id", "left").select(
+    return docs.select("doc_id", text_key()).join(listed, ["doc_id", "text_key"], "left").select(
         "doc_id",
         *map(count, BASE_KINDS),
         F.sha2(joined(F.filter("items", lambda x: x["rank"] < base_rank)), 256).alias("base_sha256"),
