@@ -193,12 +193,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "known", "base", "score", "rare"])
 
     schema = "doc_id long, n_tokens long, known long, base double, score double, rare array<long>"
-    scored = tables.save(docs.select("doc_id", "text").mapInArrow(run, schema), "scored")
-    looked_up = scored.select("doc_id", F.explode("rare").alias("key")).join(counts, "key", "left")
+    # Rows are told apart by a number that is fixed once the table is stored.
+    scored = tables.save(docs.select("doc_id", "text").mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
+    looked_up = scored.select("row", F.explode("rare").alias("key")).join(counts, "key", "left")
     chance = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(tokens + distinct + 1)))
-    rest = looked_up.groupBy("doc_id").agg(F.count("n").alias("more"), F.sum(chance).alias("rest"))
+    rest = looked_up.groupBy("row").agg(F.count("n").alias("more"), F.sum(chance).alias("rest"))
     more, rest_score = F.coalesce("more", F.lit(0)), F.coalesce("rest", F.lit(0.0))
-    return scored.join(rest, "doc_id", "left").select(
+    return scored.join(rest, "row", "left").select(
         "doc_id",
         held_out().alias("held_out"),
         "n_tokens",

@@ -49,3 +49,10 @@ def test_probabilities_of_each_state_add_up_to_one():
 
 def test_empty_table(spark):
     assert language_model.score_texts(frame(spark, ["a"]).where("false")).count() == 0
+
+
+def test_held_out_rows_that_stand_twice(spark):
+    docs = frame(spark, [" ".join([*story(i % 9, 30), f"own{i}"]) for i in range(60)])
+    held = docs.where(language_model.held_out())
+    once, twice = ({tuple(r): 0 for r in language_model.score_texts(d).where("held_out").collect()} for d in (docs, docs.union(held)))
+    assert once.keys() == twice.keys() and len(once) == held.count()
