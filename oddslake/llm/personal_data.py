@@ -49,9 +49,9 @@ AT = r"[ ]?[(\[{<][ ]?(?:at|@)[ ]?[)\]}>][ ]?"
 DOT = r"[ ]?[(\[{<][ ]?(?:dot|punkt|point|punto|\.)[ ]?[)\]}>][ ]?"
 SIGN = re.compile(rf"(?P<at>{AT})|(?P<dot>{DOT})", re.I)
 # Spoken signs count only before one of these endings, as in "at host dot com".
-ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|us|de|fr|es"
-REST = rf"(?:[A-Za-z0-9-]+ dot )*(?:{ENDINGS})\b"
-SPOKEN = re.compile(rf"(?<=[A-Za-z0-9])(?:(?P<at> at )(?=[A-Za-z0-9-]+ dot {REST})|(?P<dot> dot )(?={REST}))", re.I)
+ENDING = re.compile(r"(?:com|org|net|edu|gov|info|io|co|eu|uk|us|de|fr|es)\b", re.I)
+NAMES = re.compile(r"(?<![A-Za-z0-9-])[A-Za-z0-9-]++(?: dot [A-Za-z0-9-]++)+", re.I)
+SPOKEN_DOT = re.compile(" dot ", re.I)
 UNUSUAL = re.compile(r"[­Ͱ-ӿԀ-ԯ٠-٩۰-۹०-९​-‍⁠﻿！-～]")
 HINTS = re.compile(r"[(\[{<] ?(?:at|dot|@|\.|punkt|point|punto) ?[)\]}>]| dot ", re.I)
 
@@ -113,6 +113,22 @@ def plain_character(c: str) -> str:
     return str(digit) if digit is not None else c.translate(LOOKALIKES)
 
 
+def spoken_signs(text: str) -> Iterator[tuple[int, int, str]]:
+    """The places of " at " and " dot " in spoken host names.
+
+    A chain of names is read once: its signs count up to the last name that
+    is an ending.
+    """
+    for chain in NAMES.finditer(text):
+        dots = [m.span() for m in SPOKEN_DOT.finditer(text, *chain.span())]
+        while dots and not ENDING.match(text, dots[-1][1]):
+            dots.pop()
+        start = chain.start() - 4
+        if dots and start > 0 and text[start : start + 4].lower() == " at " and text[start - 1].isascii() and text[start - 1].isalnum():
+            yield start, start + 4, "@"
+        yield from ((a, b, ".") for a, b in dots if text[a - 1] != "-")
+
+
 def undisguise(text: str) -> Disguised | None:
     """The text without disguises, or None when it has none."""
     low = text.lower()
@@ -122,8 +138,8 @@ def undisguise(text: str) -> Disguised | None:
     plain = Disguised(text)
     plain.rewrite((m.start(), m.end(), plain_character(m[0])) for m in UNUSUAL.finditer(plain.text))
     plain.rewrite((m.start(), m.end(), "+" * bool(m[1]) + "".join(DIGITS[w.lower()] for w in re.findall(SPELLED, m[2], re.I))) for m in NUMBER.finditer(plain.text))
-    for sign in (SIGN, SPOKEN):
-        plain.rewrite((m.start(), m.end(), "@" if m["at"] else ".") for m in sign.finditer(plain.text))
+    plain.rewrite((m.start(), m.end(), "@" if m["at"] else ".") for m in SIGN.finditer(plain.text))
+    plain.rewrite(spoken_signs(plain.text))
     return plain
 
 
@@ -151,7 +167,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     (kind, start, end) by kind, then start.
 
     Positions count code points; the end is exclusive.  Null and empty texts
-    have no spans; other columns are ignored.
+    have no spans; other columns are ignored.  Rows that stand in the table
+    several times are each returned.  Time grows with a text's length alone.
     """
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 

@@ -1,6 +1,7 @@
 """All addresses and numbers in these texts are made up for the tests."""
 
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,3 +60,12 @@ def test_documents(spark, tmp_path):
         base = [f"{k}:{a}:{b}" for k in pd.KINDS for a, b in found[k]]
         assert r["base_sha256"] == sha(",".join(base)) and set(base) <= {*r["spans"].split(","), ""}
         assert [r[f"n_{k}"] for k in pd.KINDS] == [len(found[k]) for k in pd.KINDS]
+
+
+def test_time_grows_with_length_only(spark):
+    """Megabytes of text made up to mislead the patterns."""
+    parts = ["x dot ", "x at ", "one ", "+1 (", "a@b.", "1.", "(at ", "one-", "a"]
+    docs = frame(spark, [part * (1_000_000 // len(part)) for part in parts])
+    started = time.monotonic()
+    assert pd.find_personal_data(docs).count() == len(parts) and time.monotonic() - started < 60
+    assert pd.find_personal_data(docs.where("false")).count() == 0
