@@ -34,6 +34,10 @@ NGRAM_SHARE = 1e-6
 DISCOUNT = 0.75
 # Bits of a word's number inside an n-gram's key.
 BITS = 20
+# Text that a task works on at a time, and counted keys that it holds before it
+# hands them on.
+BLOCK_BYTES = 1 << 20
+HELD_KEYS = 1 << 20
 # Stands for the end of a text among the word hashes.
 END = np.uint64(1)
 
@@ -44,7 +48,7 @@ def held_out() -> Column:
 
 def texts_of(batch: pa.RecordBatch, column: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Per block: its rows, the token hashes, and where each text begins."""
-    for block in blocks(batch.column(column)):
+    for block in blocks(batch.column(column), BLOCK_BYTES):
         hashes = block.word_hashes(LOWER)
         first = block.first + np.arange(len(block.first))
         yield block.rows, np.insert(hashes, block.first[1:], END), first
@@ -62,7 +66,13 @@ def count_keys(docs: DataFrame, keys_of) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(keys_of(tokens, first), return_counts=True) for _, tokens, first in texts_of(batch, 0)]
+            found, held = [], 0
+            for _, tokens, first in texts_of(batch, 0):
+                found.append(np.unique(keys_of(tokens, first), return_counts=True))
+                held += len(found[-1][0])
+                if held >= HELD_KEYS:
+                    yield merged(found)
+                    found, held = [], 0
             if found:
                 yield merged(found)
 
