@@ -10,6 +10,12 @@ One centre is the bucket's most typical document: edited copies resemble what
 they were made from more than each other.  The other differs from band to band,
 so that two similar documents meet directly or through others.  Pairs are
 confirmed on the full sets, and linked documents form groups.
+
+Pages of one template share buckets without being similar enough, and may hide
+two that are.  A bucket whose documents are still in several groups is therefore
+split once more, by MinHash of the shingles that each has and the bucket's
+smallest set lacks.  Two similar documents are both similar to the smallest set,
+or share such a shingle.
 """
 
 from __future__ import annotations
@@ -31,6 +37,8 @@ BAND = 8
 # reported, and when one document of each group is kept for training.
 SIMILAR = 85
 SIMILAR_IN_TRAINING = 80
+# Keys by which a document of a split bucket meets others.
+OWN_KEYS = 8
 
 # Row i: the order in which empty bin i looks for a full one.
 BORROW = np.argsort(np.random.default_rng(5).random((BINS, BINS)), axis=1)
@@ -38,6 +46,7 @@ BORROW = np.argsort(np.random.default_rng(5).random((BINS, BINS)), axis=1)
 # one order would miss about three in a thousand similar pairs.
 ORDERS = np.stack([np.arange(BINS), np.random.default_rng(6).permutation(BINS)])
 PLACE = np.arange(1, BINS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+OWN = np.random.default_rng(7).integers(1, 2**63, (OWN_KEYS, 1), dtype=np.uint64)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -88,17 +97,22 @@ def sketch(docs: DataFrame, orders: int = 1) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>")
 
 
-def candidate_pairs(sets: DataFrame, tables: RunTables) -> DataFrame:
+def shared_buckets(sets: DataFrame) -> DataFrame:
+    """Every document's buckets that others share: doc_id, n_shingles, bucket, turn.
+
+    ``sets`` has one row per different set.
+    """
+    rows = sets.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
+    rows = rows.select("doc_id", "n_shingles", F.xxhash64("band", "key").alias("bucket"), F.xxhash64("doc_id", "band").alias("turn"))
+    return rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
+
+
+def candidate_pairs(rows: DataFrame) -> DataFrame:
     """Each document with the centres of each of its buckets: a, b.
 
-    ``sets`` has one row per different set.  The first centre is the document
-    that meets the most others in all of its buckets, the second the one with
-    the least hash of its id and the band.
+    The first centre is the document that meets the most others in all of its
+    buckets, the second the one with the least ``turn``.
     """
-    rows = sets.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    rows = rows.select("doc_id", F.xxhash64("band", "key").alias("bucket"), F.xxhash64("doc_id", "band").alias("turn"))
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    rows = tables.save(rows.join(shared, "bucket"), "shared-buckets")
     rows = rows.join(rows.groupBy("doc_id").agg(F.sum("n").alias("met")), "doc_id")
     centres = rows.groupBy("bucket").agg(
         F.min_by("doc_id", F.struct(-F.col("met"), "doc_id")).alias("typical"), F.min_by("doc_id", F.struct("turn", "doc_id")).alias("other")
@@ -107,33 +121,63 @@ def candidate_pairs(sets: DataFrame, tables: RunTables) -> DataFrame:
     return pairs.where("doc_id != b").select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, similar: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def own_keys(shingles: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """MinHash of the shingles that ``other`` lacks; none if it has them all."""
+    own = np.setdiff1d(shingles, other, assume_unique=True)
+    return mixed(own + OWN).min(axis=1) if len(own) else own
+
+
+def compare(pairs: DataFrame, docs: DataFrame, similar: int, keys: bool = False) -> DataFrame:
+    """Judge pairs on their full shingle sets: a, b, linked, own (with
+    ``keys``, those of b against a)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                linked = []
+                linked, own = [], []
                 for x, y in zip(shingle_sets(part.column(2)), shingle_sets(part.column(3))):
                     both = len(np.intersect1d(x, y, assume_unique=True))
                     linked.append(100 * both >= similar * (len(x) + len(y) - both) > 0)
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                    own.append(own_keys(y, x).view(np.int64) if keys else None)
+                columns = [part.column(0), part.column(1), pa.array(linked, pa.bool_()), pa.array(own, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["a", "b", "linked", "own"])
 
     texts = docs.select("doc_id", "text")
     first, second = (texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    joined = pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
+    return joined.mapInArrow(run, "a long, b long, linked boolean, own array<long>")
 
 
-def components(links: DataFrame, tables: RunTables) -> DataFrame:
+def split_buckets(rows: DataFrame, groups: DataFrame, docs: DataFrame, similar: int, tables: RunTables) -> DataFrame:
+    """Links that the centres of buckets did not show: a, b.
+
+    ``groups`` holds the components found so far.  Buckets within one of them
+    have nothing to add, nor have those of three documents, whose centres met
+    all others.
+    """
+    rows = rows.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    several = F.min("component_id") != F.max("component_id")
+    mixed_up = rows.where("n > 3").groupBy("bucket").agg(several.alias("several"), F.min_by("doc_id", F.struct("n_shingles", "doc_id")).alias("a"))
+    against = rows.join(mixed_up.where("several"), "bucket").where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
+    judged = tables.save(compare(against, docs, similar, keys=True), "against-smallest")
+    parts = judged.select("a", F.col("b").alias("doc_id"), F.posexplode("own").alias("place", "key"))
+    parts = parts.select("doc_id", F.xxhash64("a", "place", "key").alias("bucket"), F.xxhash64("doc_id", "a", "place").alias("turn"))
+    parts = parts.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    open_parts = parts.groupBy("bucket").agg(F.count("*").alias("n"), several.alias("several")).where("several").drop("several")
+    pairs = candidate_pairs(tables.save(parts.join(open_parts, "bucket"), "split-buckets"))
+    return judged.union(compare(tables.save(pairs, "split-pairs"), docs, similar)).where("linked").select("a", "b")
+
+
+def components(links: DataFrame, tables: RunTables, name: str = "links") -> DataFrame:
     """One row per linked document: doc_id, component_id, the smallest id
     reachable.
 
     Every document points to the least id it knows; in each round it takes
     over what its neighbours and its own target point to, until none changes.
     """
-    both = tables.save(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = tables.save(both.groupBy(F.col("a").alias("doc_id")).agg(F.least(F.min("b"), F.first("a")).alias("component_id")), "labels-0")
+    both = tables.save(links.select("a", "b").union(links.select("b", "a")).distinct(), name)
+    labels = tables.save(both.groupBy(F.col("a").alias("doc_id")).agg(F.least(F.min("b"), F.first("a")).alias("component_id")), f"{name}-labels-0")
     turn, changed = 0, not labels.isEmpty()
     while changed:
         turn += 1
@@ -141,7 +185,7 @@ def components(links: DataFrame, tables: RunTables) -> DataFrame:
         seen = labels.join(near, labels.doc_id == near.a).select("doc_id", "component_id", F.least("component_id", "near").alias("seen"))
         further = labels.select(F.col("doc_id").alias("seen"), F.col("component_id").alias("further"))
         after = seen.join(further, "seen").select("doc_id", F.least("seen", "further").alias("component_id"), (F.least("seen", "further") != F.col("component_id")).alias("changed"))
-        after = tables.save(after, f"labels-{turn}")
+        after = tables.save(after, f"{name}-labels-{turn}")
         changed = not after.where("changed").isEmpty()
         labels = after.drop("changed")
     return labels
@@ -160,9 +204,11 @@ def group_similar(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     sets = tables.save(
         sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "sets"
     )
-    pairs = tables.save(candidate_pairs(sets, tables), "pairs")
-    links = tables.save(confirm(pairs, docs, similar), "confirmed")
-    groups = sets.select(*same, "doc_id", "copies").join(components(links, tables), "doc_id", "left")
+    rows = tables.save(shared_buckets(sets), "shared-buckets")
+    pairs = tables.save(candidate_pairs(rows), "pairs")
+    links = tables.save(compare(pairs, docs, similar).where("linked").select("a", "b"), "confirmed")
+    more = tables.save(split_buckets(rows, components(links, tables), docs, similar, tables), "confirmed-later")
+    groups = sets.select(*same, "doc_id", "copies").join(components(links.union(more), tables, "all-links"), "doc_id", "left")
     groups = groups.select(*same, "copies", F.coalesce("component_id", "doc_id").alias("component_id"))
     return attach(sketches.select("doc_id", *same), groups, same)
 

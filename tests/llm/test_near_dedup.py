@@ -60,6 +60,19 @@ def test_edited_copies_meet_their_origin(spark):
     assert {r["doc_id"]: tuple(r)[1:] for r in rows} == expected
 
 
+def test_similar_pages_of_one_template_are_linked(spark):
+    # All pages share a template and agree to 0.80; every other one has a partner
+    # with which it also shares half of its own words.
+    template, texts = story(0, 182), []
+    for i in range(0, 600, 2):
+        common = story(5000 + i, 10)
+        texts += [" ".join([*template, *common, *story(9000 + i + k, 10)]) for k in range(2)]
+    expected = plain_groups(texts)
+    assert sum(kept for *_, kept in expected.values()) == 300
+    rows = near_dedup.group_similar(frame(spark, texts)).collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in rows} == expected
+
+
 def test_long_chains_are_one_group(spark):
     from oddslake.llm.tables import RunTables
 
