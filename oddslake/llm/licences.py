@@ -1,7 +1,7 @@
 """Finding licence notices with a trained paragraph classifier.
 
 A sparse logistic regression over word n-grams names the licence family of a
-paragraph (a line of text).  It is trained on word windows cut from the notice
+paragraph: a line of text, with the lines it was wrapped into.  It is trained on word windows cut from the notice
 texts below, with ordinary paragraphs and notices of no listed licence as the
 class ``unknown``.  The least accepted probability is calibrated on held-out
 windows.  A prediction counts only when the paragraph also shares enough word
@@ -27,13 +27,14 @@ NOTICES = [
     ("apache", "Licensed under the Apache License, Version 2.0."),
     ("apache", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
     ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("lgpl", "This library is licensed under the GNU Lesser General Public License, version 2.1."),
-    ("lgpl", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
     ("agpl", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("bsd", "Released under the BSD 3-Clause License."),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("cc-by", "Licensed under CC BY 4.0."),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -68,6 +69,8 @@ TAGS = [
 NOTICES += [(family, f"{tag}: {name}") for family, names in TAGS for name in names for tag in ("SPDX-License-Identifier", "License")]
 # A licence notice holds one of these word beginnings.
 ANCHORS = r"(?i)licen[cs]e|copyright|permission|redistribut|public domain|creative commons|\bCC0\b|\bCC.BY"
+# A line of a usual width that ends within a sentence goes on in the next one.
+WRAPPED = r"(?m)^([^\n]{40,100}(?<![.:!?\s]))[ \t\r]*\n(?=[^\n]*[\p{L}\p{N}])"
 # Ordinary paragraphs in the training sample.
 ORDINARY_SAMPLE = 2000
 # Least share of held-out predictions above the accepted probability that are right.
@@ -91,12 +94,14 @@ def training_windows(docs: DataFrame) -> DataFrame:
     """Labelled word windows: family, words, held_out.
 
     Each notice gives all its windows of at least five words (or the whole
-    notice, if shorter) that reach to its end or hold twelve words.
+    notice, if shorter) that reach to its end or hold twelve words.  Windows
+    that stand in notices of several families say nothing and are left out.
     """
     spark = docs.sparkSession
     notices = spark.createDataFrame(NOTICES, "family string, text string").select("family", words_of(F.col("text")).alias("all"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("all") - 4, F.lit(1)))
     cut = notices.select("family", "all", F.explode(starts).alias("from")).select("family", F.slice("all", F.col("from"), F.lit(12)).alias("words"))
+    cut = cut.groupBy("words").agg(F.min("family").alias("family"), F.max("family").alias("last")).where("family = last").select("family", "words")
     whole = notices.select("family", F.col("all").alias("words"))
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(ORDINARY_SAMPLE)
     lines = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.get(F.split("text", "\n"), F.lit(0)).alias("text"))
@@ -121,14 +126,16 @@ def train(docs: DataFrame) -> tuple[PipelineModel, list[str], float]:
 
 
 def find_notices(docs: DataFrame) -> DataFrame:
-    """One row per licence notice: doc_id, line (from 0), family, probability,
-    shared (share of word pairs in common with the nearest notice).
+    """One row per licence notice: doc_id, line (from 0; wrapped lines count as
+    one), family, probability, shared (share of word pairs in common with the
+    nearest notice).
 
     Paragraphs of no listed family are left out, as are null and empty texts.
+    Rows that stand in the table several times give their notices once.
     """
     docs = docs.select("doc_id", text_or_empty().alias("text"))
     model, families, least = train(docs)
-    lines = docs.where(F.col("text").rlike(ANCHORS)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = docs.where(F.col("text").rlike(ANCHORS)).select("doc_id", F.posexplode(F.split(F.regexp_replace("text", WRAPPED, "$1 "), "\n")).alias("line", "text"))
     lines = lines.where(F.col("text").rlike(ANCHORS)).withColumn("words", words_of(F.col("text")))
     pairs = pairs_of(F.col("words"))
     judged = model.transform(lines.withColumn("pairs", pairs).withColumn("terms", F.concat("words", "pairs")))
@@ -139,7 +146,7 @@ def find_notices(docs: DataFrame) -> DataFrame:
     common = lambda n: F.size(F.array_intersect("pairs", n)) / F.greatest(F.least(F.size("pairs"), F.size(n)), F.lit(1))
     judged = judged.where((F.col("family") != "unknown") & (F.col("probability") >= least)).join(F.broadcast(notices), "family")
     judged = judged.withColumn("shared", F.array_max(F.transform("notices", common)))
-    return judged.where(F.col("shared") >= SHARED_PAIRS).select("doc_id", "line", "family", "probability", "shared")
+    return judged.where(F.col("shared") >= SHARED_PAIRS).select("doc_id", "line", "family", "probability", "shared").distinct()
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
