@@ -149,8 +149,15 @@ def compare(pairs: DataFrame, docs: DataFrame, similar: int, keys: bool = False)
     return joined.mapInArrow(run, "a long, b long, linked boolean, own array<long>")
 
 
+def between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose documents are in different components."""
+    of = lambda k: groups.select(F.col("doc_id").alias(k), F.col("component_id").alias(f"group_{k}"))
+    known = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    return known.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select(pairs.columns)
+
+
 def split_buckets(rows: DataFrame, groups: DataFrame, docs: DataFrame, similar: int, tables: RunTables) -> DataFrame:
-    """Links that the centres of buckets did not show: a, b.
+    """Links between components that the centres of buckets did not show: a, b.
 
     ``groups`` holds the components found so far.  Buckets within one of them
     have nothing to add, nor have those of three documents, whose centres met
@@ -165,8 +172,9 @@ def split_buckets(rows: DataFrame, groups: DataFrame, docs: DataFrame, similar:
     parts = parts.select("doc_id", F.xxhash64("a", "place", "key").alias("bucket"), F.xxhash64("doc_id", "a", "place").alias("turn"))
     parts = parts.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     open_parts = parts.groupBy("bucket").agg(F.count("*").alias("n"), several.alias("several")).where("several").drop("several")
-    pairs = candidate_pairs(tables.save(parts.join(open_parts, "bucket"), "split-buckets"))
-    return judged.union(compare(tables.save(pairs, "split-pairs"), docs, similar)).where("linked").select("a", "b")
+    pairs = between_groups(candidate_pairs(tables.save(parts.join(open_parts, "bucket"), "split-buckets")), groups)
+    later = compare(tables.save(pairs, "split-pairs"), docs, similar).where("linked").select("a", "b")
+    return between_groups(judged.where("linked").select("a", "b"), groups).union(later)
 
 
 def components(links: DataFrame, tables: RunTables, name: str = "links") -> DataFrame:
@@ -207,8 +215,11 @@ def group_similar(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     rows = tables.save(shared_buckets(sets), "shared-buckets")
     pairs = tables.save(candidate_pairs(rows), "pairs")
     links = tables.save(compare(pairs, docs, similar).where("linked").select("a", "b"), "confirmed")
-    more = tables.save(split_buckets(rows, components(links, tables), docs, similar, tables), "confirmed-later")
-    groups = sets.select(*same, "doc_id", "copies").join(components(links.union(more), tables, "all-links"), "doc_id", "left")
+    found = components(links, tables)
+    more = tables.save(split_buckets(rows, found, docs, similar, tables), "confirmed-later")
+    if not more.isEmpty():
+        found = components(links.union(more), tables, "all-links")
+    groups = sets.select(*same, "doc_id", "copies").join(found, "doc_id", "left")
     groups = groups.select(*same, "copies", F.coalesce("component_id", "doc_id").alias("component_id"))
     return attach(sketches.select("doc_id", *same), groups, same)
 
