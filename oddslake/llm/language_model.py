@@ -1,20 +1,21 @@
 """Scoring texts with a weighted backoff automaton.
 
 The model is trained on about six sevenths of the documents.  Words are
-counted exactly.  Pairs and triples of words are kept from a fixed share of all
-tokens up, which bounds the automaton's size however large the corpus is.
-Kept n-grams are smoothed by absolute discounting and become states and arcs;
-a failure arc leads from each state to the one with a shorter history and costs
+counted exactly, and every pair or triple of words that occurs twice is kept.
+N-grams are smoothed by absolute discounting and become states and arcs; a
+failure arc leads from each state to the one with a shorter history and costs
 the backoff weight.  A text is scored in one traversal from left to right.
 
-Words too rare for the automaton end in its root, where their probability
-comes from a join with the table of word counts, so no count is lost.
+The arcs grow with the corpus, so they stand in a stored table, and tasks hold
+only the frequent ones.  Taking a rare arc changes a text's score by an amount
+that depends on the arc alone: what it pays, less what the failure arc and the
+shorter history would have paid.  The traversal therefore lists the n-grams it
+has no arc for, and a join with the table adds those amounts.  The result is
+that of the whole automaton, whichever arcs the tasks hold.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,17 +24,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddslake.llm.tables import RunTables, documents
-from oddslake.llm.words import LOWER, blocks
+from oddslake.llm.words import LOWER, blocks, mixed
 
 # Documents with this remainder of crc32(doc_id as text) modulo 7 are held out.
 HELD_OUT = 2
-# Least share of all tokens of a word, and of an n-gram, in the automaton: at
-# most 1 / share of them can reach it.
+# Least share of all tokens of a word, and of an n-gram, that tasks hold in
+# memory: at most 1 / share of them can reach it.  The others are joined.
 WORD_SHARE = 2e-7
-NGRAM_SHARE = 1e-6
+NGRAM_SHARE = 2e-6
+# Occurrences from which an n-gram is part of the model.
+LEAST = 2
 DISCOUNT = 0.75
-# Bits of a word's number inside an n-gram's key.
-BITS = 20
+# Bits of a word's number.  Numbers from RARE up are hashes of words that tasks
+# do not hold; two of them may share a number inside n-grams.
+BITS = 31
+RARE = 1 << 30
+MASK = (1 << BITS) - 1
 # Text that a task works on at a time, and counted keys that it holds before it
 # hands them on.
 BLOCK_BYTES = 1 << 20
@@ -87,47 +93,129 @@ def numbered(words: np.ndarray, ids: np.ndarray, tokens: np.ndarray) -> np.ndarr
     return np.where(words[at] == tokens, ids[at], 0)
 
 
+def coded(words: np.ndarray, ids: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Like ``numbered``, with a number from ``RARE`` up for other words."""
+    found = numbered(words, ids, tokens)
+    return np.where(found > 0, found, (tokens & np.uint64(RARE - 1)).astype(np.int64) | RARE)
+
+
+def ngrams(code: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """History, last word and text of all n-grams of one to three words.
+
+    The history is 0, a word's number, or two numbers side by side.
+    """
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    two = text[1:] == text[:-1]
+    three = two[1:] & two[:-1]
+    pair = code[:-1] << BITS | code[1:]
+    history = np.concatenate((np.zeros(len(code), np.int64), code[:-1][two], pair[:-1][three]))
+    return history, np.concatenate((code, code[1:][two], code[2:][three])), np.concatenate((text, text[1:][two], text[2:][three]))
+
+
+def count_ngrams(docs: DataFrame, number) -> DataFrame:
+    """How often each n-gram occurs: history, word, n.  ``number`` is the
+    broadcast pair of word hashes and numbers."""
+
+    def added(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        history, word, n = (np.concatenate(x) for x in zip(*parts))
+        key = mixed(mixed(history.view(np.uint64)) + word.view(np.uint64))
+        _, at, kind = np.unique(key, return_index=True, return_inverse=True)
+        return history[at], word[at], np.bincount(kind, n).astype(np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
+        for batch in batches:
+            for _, tokens, first in texts_of(batch, 0):
+                history, word, _ = ngrams(coded(*number.value, tokens), first)
+                found.append(added([(history, word, np.ones(len(word), np.int64))]))
+                held += len(found[-1][0])
+                if held >= HELD_KEYS:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in added(found)], ["history", "word", "n"])
+                    found, held = [], 0
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in added(found)], ["history", "word", "n"])
+
+    return docs.select("text").mapInArrow(run, "history long, word long, n long").groupBy("history", "word").agg(F.sum("n").alias("n"))
+
+
+def weigh(grams: DataFrame, total: int, tables: RunTables) -> DataFrame:
+    """The automaton as a table: history, word, n, p, back, extra.
+
+    ``p`` is the arc's log10 probability and ``back`` the weight of the failure
+    arc that leaves the state the n-gram leads to.  ``extra`` is what a text's
+    score gains when the arc and that state are added to an automaton without
+    them.  ``total`` is the denominator of the words' own probabilities.
+    """
+    short = F.col("history") <= MASK  # one or two words, which can be a history
+    joined = F.shiftleft("history", BITS).bitwiseOR(F.col("word"))
+    words = grams.where("history = 0").withColumn("chance", (F.col("n") + 1) / F.lit(float(total)))
+    given = grams.where(short).select(joined.alias("history"), F.col("n").alias("given"))
+    arcs = grams.where("history > 0").join(given, "history").select("history", "word", "n", ((F.col("n") - DISCOUNT) / F.col("given")).alias("chance"))
+    arcs = tables.save(arcs, "arcs")
+    # The same word after a history that is one word shorter.
+    shorter = F.when(short, F.col("word")).otherwise(F.shiftleft(F.col("history").bitwiseAND(F.lit(MASK)), BITS).bitwiseOR(F.col("word")))
+    lower = words.select(F.col("word").alias("shorter"), F.col("chance").alias("below")).union(arcs.where(short).select(joined, "chance"))
+    arcs = tables.save(arcs.withColumn("shorter", shorter).join(lower, "shorter").drop("shorter"), "smoothed")
+    left = lambda column: F.greatest(F.lit(1e-12), 1 - F.sum(column))
+    backs = tables.save(arcs.groupBy("history").agg(F.log10(left("chance") / left("below")).alias("back")), "backs")
+    gain = F.log10("chance") - F.log10("below") - F.col("back")
+    arcs = arcs.join(backs, "history").select("history", "word", "n", F.log10("chance").alias("p"), gain.alias("extra"))
+    words = words.select("history", "word", "n", F.log10("chance").alias("p"), F.lit(0.0).alias("extra"))
+    states = words.union(arcs.where(short)).withColumn("state", joined).join(backs.withColumnRenamed("history", "state"), "state", "left")
+    back = F.coalesce("back", F.lit(0.0))
+    states = states.select("history", "word", "n", "p", back.alias("back"), (F.col("extra") + back).alias("extra"))
+    return states.union(arcs.where(~short).select("history", "word", "n", "p", F.lit(0.0), "extra"))
+
+
 class Automaton:
-    """States, arcs and failure arcs.
+    """States, arcs and failure arcs that a task holds.
 
-    ``words`` are the sorted hashes of the automaton's words and ``ids`` their
-    numbers, from 1 by falling count; ``uni`` holds log10 probabilities by
-    number.  ``grams`` maps keys of word numbers, oldest first, to counts.
+    ``words`` are the sorted hashes of the held words and ``ids`` their numbers,
+    from 1; ``uni`` holds log10 probabilities by number.  ``arcs`` has columns
+    history, word, p and back.  State 0 is the root, a word's state is its
+    number, and pairs of words follow.
     """
 
-    def __init__(self, words: np.ndarray, ids: np.ndarray, counts: np.ndarray, grams: dict[int, int], tokens: int, distinct: int):
-        self.words, self.ids = words, ids
-        chance = [0.0, *((counts + 1) / (tokens + distinct + 1))]
-        self.uni = [0.0, *map(math.log10, chance[1:])]
-        mask = (1 << BITS) - 1
-        given: dict[int, int] = {}  # how often each history is followed
-        left: dict[int, float] = {}  # what longer histories give away, and what it is worth below
-        below: dict[int, float] = {}
-        smooth: dict[int, float] = {}
-        count_of = lambda history: grams[history] if history >> BITS else int(counts[history - 1])
-        for key in sorted(grams):  # pairs have smaller keys than triples
-            history, word = key >> BITS, key & mask
-            lower = smooth[key & (mask << BITS | mask)] if history >> BITS else chance[word]
-            smooth[key] = (grams[key] - DISCOUNT) / given.setdefault(history, count_of(history))
-            left[history] = left.get(history, 0.0) + smooth[key]
-            below[history] = below.get(history, 0.0) + lower
-        # A state per history with arcs; state 0 is the root.
-        self.state = {history: i + 1 for i, history in enumerate(left)}
-        self.fail = [0] + [self.state.get(h & mask, 0) if h >> BITS else 0 for h in left]
-        self.weight = [0.0] + [math.log10(max(1e-12, 1 - left[h]) / max(1e-12, 1 - below[h])) for h in left]
-        self.arcs = {}
-        for key, p in smooth.items():
-            after = self.state.get(key, 0) or self.state.get(key & mask, 0)
-            self.arcs[self.state[key >> BITS] << BITS | key & mask] = (after, math.log10(p))
-        self.start = [self.state.get(i, 0) for i in range(len(self.uni))]
+    def __init__(self, words: np.ndarray, ids: np.ndarray, uni: np.ndarray, arcs: dict[str, np.ndarray]):
+        self.words, self.ids, self.uni = words, ids, uni.tolist()
+        history, word, p, back = (arcs[c] for c in ("history", "word", "p", "back"))
+        single, triple = history == 0, history > MASK
+        pair = ~single & ~triple
+        keys = history[pair] << BITS | word[pair]
+        order = np.argsort(keys)
+        self.pairs = keys[order]
+        weight = np.zeros(len(uni))
+        weight[word[single]] = back[single]
+        self.weight = [*weight.tolist(), *back[pair][order].tolist()]
+        self.fail = [0] * len(uni) + (self.pairs & MASK).tolist()
+        longer = self.state(history[triple]) << BITS | word[triple]
+        after = self.state((history[triple] & MASK) << BITS | word[triple])
+        self.keys = np.sort(np.concatenate((self.pairs, longer)))
+        self.arcs = dict(zip(self.pairs.tolist(), zip(range(len(uni), len(self.fail)), p[pair][order].tolist())))
+        self.arcs.update(zip(longer.tolist(), zip(after.tolist(), p[triple].tolist())))
+
+    def state(self, pairs: np.ndarray) -> np.ndarray:
+        """The states of pairs of words, or 0 for pairs that are not held."""
+        return numbered(self.pairs, np.arange(len(self.pairs)) + len(self.uni), pairs)
+
+    def missing(self, code: np.ndarray, first: np.ndarray) -> pa.ListArray:
+        """Per text, the n-grams that have no arc here."""
+        history, word, text = ngrams(code, first)
+        state = np.where(history > MASK, self.state(history), history)
+        held = numbered(self.keys, np.ones(len(self.keys), np.int64), state << BITS | word) > 0
+        out = np.flatnonzero(np.where(history == 0, word >= RARE, ~held))
+        out = out[np.argsort(text[out], kind="stable")]
+        ends = np.cumsum(np.bincount(text[out], minlength=len(first) - 1))
+        values = pa.StructArray.from_arrays([pa.array(history[out]), pa.array(word[out])], ["history", "word"])
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype(np.int32)), values)
 
     def score(self, text: list[int]) -> float:
-        """Log10 probability of a text of word numbers; rare words (0) add
-        only their backoff weights."""
+        """Log10 probability of a text of word numbers; words that are not
+        held (0) add only the backoff weights before them."""
         arcs, fail, weight, state, total = self.arcs, self.fail, self.weight, 0, 0.0
         for word in text:
             while state:
-                arc = arcs.get(state << BITS | word) if word >> BITS == 0 else None
+                arc = arcs.get(state << BITS | word)
                 if arc:
                     state = arc[0]
                     total += arc[1]
@@ -136,49 +224,44 @@ class Automaton:
                 state = fail[state]
             else:
                 total += self.uni[word]
-                state = self.start[word]
+                state = word
         return total
 
 
 _ready: dict[str, Automaton] = {}
 
 
-def train(docs: DataFrame, tables: RunTables) -> tuple[DataFrame, dict]:
-    """The table of word counts (key, n), and the parts of the automaton."""
+def train(docs: DataFrame, tables: RunTables, share: float = NGRAM_SHARE) -> tuple[DataFrame, DataFrame, dict]:
+    """The table of word counts (key, n), the automaton's table, and the part
+    of it that tasks hold: n-grams with at least ``share`` of all tokens."""
     counts = tables.save(count_keys(docs, lambda tokens, first: tokens), "words")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.where(F.col("n") >= WORD_SHARE * tokens).toPandas().sort_values(["n", "key"], ascending=[False, True])
     words = frequent["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     words, ids = words[order], order + 1
+    uni = np.concatenate(([0.0], np.log10((frequent["n"].to_numpy(np.int64) + 1) / (tokens + distinct + 1))))
     number = docs.sparkSession.sparkContext.broadcast((words, ids))
-    # An n-gram is never more frequent than its rarest word.
-    last = min((1 << BITS) - 1, int((frequent["n"] >= NGRAM_SHARE * tokens).sum()))
-
-    def grams(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-        word = numbered(*number.value, tokens)
-        word[word > last] = 0
-        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        pair = (word[:-1] > 0) & (word[1:] > 0) & (text[:-1] == text[1:])
-        keys = word[:-1] << BITS | word[1:]
-        triple = pair[:-1] & pair[1:]
-        return np.concatenate((keys[pair], (word[:-2] << 2 * BITS | keys[1:])[triple]))
-
-    kept = count_keys(docs, grams).where(F.col("n") >= max(2, NGRAM_SHARE * tokens)).toPandas()
-    parts = (words, ids, frequent["n"].to_numpy(), dict(zip(kept["key"].tolist(), kept["n"].tolist())), tokens, distinct)
-    return counts, {"name": tables.folder, "parts": parts}
+    grams = tables.save(count_ngrams(docs, number).where(F.col("n") >= LEAST), "ngrams")
+    arcs = tables.save(weigh(grams, tokens + distinct + 1, tables), "automaton")
+    # An n-gram is never more frequent than its words, so its words are held too.
+    held = arcs.where(F.when(F.col("history") == 0, (F.col("word") < RARE) & (F.col("back") != 0)).otherwise(F.col("n") >= max(share, WORD_SHARE) * tokens))
+    held = {name: column.to_numpy() for name, column in held.select("history", "word", "p", "back").toPandas().items()}
+    return counts, arcs, {"name": tables.folder, "parts": (words, ids, uni, held), "tokens": tokens, "distinct": distinct}
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, share: float = NGRAM_SHARE) -> DataFrame:
     """One row per document: doc_id, held_out, n_tokens, n_known,
     train_tokens, base_score, score.
 
     A null or empty text has one token, its end.  ``base_score`` adds up the
     words' own smoothed log10 probabilities; ``score`` is the automaton's.
+    ``share`` moves n-grams between the tasks' memory and a join, and does not
+    change the result.
     """
     tables = RunTables(docs.sparkSession)
-    counts, model = train(docs.where(~held_out()), tables)
-    tokens, distinct = model["parts"][-2:]
+    counts, arcs, model = train(docs.where(~held_out()), tables, share)
+    tokens, distinct = model["tokens"], model["distinct"]
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +273,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         uni = np.array(automaton.uni)
         for batch in batches:
             for rows, hashes, first in texts_of(batch, 1):
-                word = numbered(automaton.words, automaton.ids, hashes)
+                code = coded(automaton.words, automaton.ids, hashes)
+                word = np.where(code < RARE, code, 0)
                 size, known, base, score, rare = [], [], [], [], []
                 for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
                     part = word[a:b]
@@ -200,23 +284,25 @@ def score_texts(docs: DataFrame) -> DataFrame:
                     score.append(automaton.score(part.tolist()))
                     rare.append(hashes[a:b][part == 0].view(np.int64))
                 columns = [batch.column(0)[rows], pa.array(size, pa.int64()), pa.array(known, pa.int64()), pa.array(base), pa.array(score), pa.array(rare, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "known", "base", "score", "rare"])
+                yield pa.RecordBatch.from_arrays([*columns, automaton.missing(code, first)], ["doc_id", "n_tokens", "known", "base", "score", "rare", "missing"])
 
-    schema = "doc_id long, n_tokens long, known long, base double, score double, rare array<long>"
+    schema = "doc_id long, n_tokens long, known long, base double, score double, rare array<long>, missing array<struct<history: long, word: long>>"
     # Rows are told apart by a number that is fixed once the table is stored.
     scored = tables.save(docs.select("doc_id", "text").mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
     looked_up = scored.select("row", F.explode("rare").alias("key")).join(counts, "key", "left")
     chance = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(tokens + distinct + 1)))
     rest = looked_up.groupBy("row").agg(F.count("n").alias("more"), F.sum(chance).alias("rest"))
-    more, rest_score = F.coalesce("more", F.lit(0)), F.coalesce("rest", F.lit(0.0))
-    return scored.join(rest, "row", "left").select(
+    taken = scored.select("row", F.inline("missing")).join(arcs.select("history", "word", "extra"), ["history", "word"])
+    taken = taken.groupBy("row").agg(F.sum("extra").alias("extra"))
+    more, rest_score, extra = F.coalesce("more", F.lit(0)), F.coalesce("rest", F.lit(0.0)), F.coalesce("extra", F.lit(0.0))
+    return scored.drop("rare", "missing").join(rest, "row", "left").join(taken, "row", "left").select(
         "doc_id",
         held_out().alias("held_out"),
         "n_tokens",
         (F.col("known") + more).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + rest_score).alias("base_score"),
-        (F.col("score") + rest_score).alias("score"),
+        (F.col("score") + rest_score + extra).alias("score"),
     )
 
 

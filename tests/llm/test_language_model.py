@@ -1,13 +1,14 @@
+import functools
 import itertools
 import math
 import zlib
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from oddslake.llm import language_model
+from oddslake.llm.tables import RunTables
 from tests.llm.plain import ODD, frame, lower, story, words
 
 
@@ -34,17 +35,55 @@ def test_word_order_helps_on_held_out_texts(spark):
     assert rows and all(r["score"] > r["base_score"] * 0.4 for r in rows)
 
 
-def test_probabilities_of_each_state_add_up_to_one():
-    # Words 1, 2 and 3, their counts, and n-grams of them.
-    counts = np.array([60, 30, 9])
-    key = lambda *w: sum(x << language_model.BITS * k for k, x in enumerate(reversed(w)))
-    grams = {key(1, 2): 20, key(1, 1): 10, key(2, 1): 12, key(1, 2, 1): 9, key(1, 1, 2): 5}
-    model = language_model.Automaton(np.arange(3, dtype=np.uint64), np.arange(1, 4), counts, grams, 99, 3)
-    unseen = math.log10(1 / 103)
-    for history in [[], [1], [2], [3], [1, 2], [1, 1], [2, 1]]:
+def plain_scores(texts):
+    """The whole backoff model over word tuples, in plain Python."""
+    tokens = [[*words(lower(t)), None] for t in texts]
+    train = [t for i, t in enumerate(tokens) if zlib.crc32(str(i).encode()) % 7 != 2]
+    count = Counter(tuple(t[i : i + k]) for t in train for k in (1, 2, 3) for i in range(len(t) - k + 1))
+    n = sum(map(len, train))
+    size = n + sum(len(g) == 1 for g in count) + 1
+    after = {}
+    for g, c in count.items():
+        if len(g) > 1 and c > 1:
+            after.setdefault(g[:-1], []).append(g[-1])
+
+    @functools.cache
+    def chance(history, word):
+        if not history:
+            return (count[word,] + 1) / size
+        seen = after.get(history, [])
+        if word in seen:
+            return (count[*history, word] - 0.75) / count[history]
+        given = sum(chance(history, w) for w in seen)
+        return chance(history[1:], word) * max(1e-12, 1 - given) / max(1e-12, 1 - sum(chance(history[1:], w) for w in seen))
+
+    return [sum(math.log10(chance(tuple(t[max(0, i - 2) : i]), w)) for i, w in enumerate(t)) for t in tokens]
+
+
+@pytest.mark.parametrize("word_share", [0.0, 0.004])
+@pytest.mark.parametrize("share", [0.0, 0.002, 1.0])
+def test_score_is_the_whole_models_whatever_tasks_hold(spark, monkeypatch, share, word_share):
+    monkeypatch.setattr(language_model, "WORD_SHARE", word_share)
+    ring = story(5, 12)
+    texts = [None, "", *(" ".join([*(ring * 3)[i % 12 : i % 12 + 3 + i % 9], f"own{i % 50}", *story(i % 7, 4)]) for i in range(150))]
+    rows = language_model.score_texts(frame(spark, texts), share).collect()
+    expected = plain_scores(texts)
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert r["score"] == pytest.approx(expected[r["doc_id"]], abs=1e-6)
+
+
+def test_probabilities_of_each_state_add_up_to_one(spark):
+    docs = frame(spark, ["a b a", "a a b", "b a a c", "a b a c b"] * 5)
+    _, _, trained = language_model.train(docs, RunTables(spark), share=0.0)
+    model = language_model.Automaton(*trained["parts"])
+    words = range(1, len(model.uni))
+    unseen = math.log10(1 / (trained["tokens"] + trained["distinct"] + 1))
+    assert len(words) == 4 and len(model.pairs) > 4
+    for history in [[], *([v] for v in words), *([v, w] for v in words for w in words)]:
         spent = model.score(history)
         rest = 10 ** (model.score([*history, 0]) - spent + unseen)
-        assert sum(10 ** (model.score([*history, w]) - spent) for w in (1, 2, 3)) + rest == pytest.approx(1)
+        assert sum(10 ** (model.score([*history, w]) - spent) for w in words) + rest == pytest.approx(1)
 
 
 def test_empty_table(spark):
