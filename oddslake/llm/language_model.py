@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddslake.llm.tables import RunTables, documents
-from oddslake.llm.words import LOWER, blocks, mixed
+from oddslake.llm.words import LOWER, blocks
 
 # Documents with this remainder of crc32(doc_id as text) modulo 7 are held out.
 HELD_OUT = 2
@@ -116,26 +116,30 @@ def count_ngrams(docs: DataFrame, number) -> DataFrame:
     """How often each n-gram occurs: history, word, n.  ``number`` is the
     broadcast pair of word hashes and numbers."""
 
-    def added(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-        history, word, n = (np.concatenate(x) for x in zip(*parts))
-        key = mixed(mixed(history.view(np.uint64)) + word.view(np.uint64))
-        _, at, kind = np.unique(key, return_index=True, return_inverse=True)
-        return history[at], word[at], np.bincount(kind, n).astype(np.int64)
+    def added(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        history, word = (np.concatenate(x) for x in zip(*parts))
+        order = np.lexsort((word, history))  # neighbours alike, so that they compress well
+        history, word = history[order], word[order]
+        at = np.flatnonzero(np.concatenate(([True], (history[1:] != history[:-1]) | (word[1:] != word[:-1]))))
+        n = np.diff(np.append(at, len(word)))
+        return pa.RecordBatch.from_arrays([pa.array(history[at]), pa.array(word[at]), pa.array(n)], ["history", "word", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
         for batch in batches:
             for _, tokens, first in texts_of(batch, 0):
-                history, word, _ = ngrams(coded(*number.value, tokens), first)
-                found.append(added([(history, word, np.ones(len(word), np.int64))]))
+                found.append(ngrams(coded(*number.value, tokens), first)[:2])
                 held += len(found[-1][0])
-                if held >= HELD_KEYS:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in added(found)], ["history", "word", "n"])
+                if held >= 2 * HELD_KEYS:
+                    yield added(found)
                     found, held = [], 0
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in added(found)], ["history", "word", "n"])
+            yield added(found)
 
-    return docs.select("text").mapInArrow(run, "history long, word long, n long").groupBy("history", "word").agg(F.sum("n").alias("n"))
+    # Tasks have added up equal n-grams already; doing it again before the
+    # shuffle would only fill memory, as most n-grams are rare.
+    found = docs.select("text").mapInArrow(run, "history long, word long, n long")
+    return found.repartition("history", "word").groupBy("history", "word").agg(F.sum("n").alias("n"))
 
 
 def weigh(grams: DataFrame, total: int, tables: RunTables) -> DataFrame:
