@@ -12,17 +12,24 @@ that depends on the arc alone: what it pays, less what the failure arc and the
 shorter history would have paid.  The traversal therefore lists the n-grams it
 has no arc for, and a join with the table adds those amounts.  The result is
 that of the whole automaton, whichever arcs the tasks hold.
+
+N-grams travel in parcels, one row per bucket of their hashes, and the documents
+are scored in turns, so that the disk space needed stays near that of the texts.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddslake.llm.parcels import buckets_of, gram_keys, near_order, opened, order_of, packed, parcels, starts, unpacked
 from oddslake.llm.tables import RunTables, documents
 from oddslake.llm.words import LOWER, blocks
 
@@ -44,6 +51,8 @@ MASK = (1 << BITS) - 1
 # hands them on.
 BLOCK_BYTES = 1 << 20
 HELD_KEYS = 1 << 20
+# Parts in which the documents are scored, one after the other.
+TURNS = 4
 # Stands for the end of a text among the word hashes.
 END = np.uint64(1)
 
@@ -89,8 +98,12 @@ def numbered(words: np.ndarray, ids: np.ndarray, tokens: np.ndarray) -> np.ndarr
     """The number of each token's word, or 0 for words not in ``words``."""
     if not len(words):
         return np.zeros(len(tokens), np.int64)
-    at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
-    return np.where(words[at] == tokens, ids[at], 0)
+    order = near_order(tokens)  # neighbours in the search are neighbours in memory
+    sought = tokens[order]
+    at = np.minimum(np.searchsorted(words, sought), len(words) - 1)
+    found = np.empty(len(tokens), np.int64)
+    found[order] = np.where(words[at] == sought, ids[at], 0)
+    return found
 
 
 def coded(words: np.ndarray, ids: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -112,17 +125,22 @@ def ngrams(code: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return history, np.concatenate((code, code[1:][two], code[2:][three])), np.concatenate((text, text[1:][two], text[2:][three]))
 
 
-def count_ngrams(docs: DataFrame, number) -> DataFrame:
-    """How often each n-gram occurs: history, word, n.  ``number`` is the
-    broadcast pair of word hashes and numbers."""
+def count_ngrams(docs: DataFrame, number, buckets: int) -> DataFrame:
+    """The n-grams that occur ``LEAST`` times or more: history, word, n.
+    ``number`` is the broadcast pair of word hashes and numbers."""
+
+    def added(history: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Keys, histories, words and counts of the distinct n-grams, by key."""
+        key = gram_keys(history, word)
+        order = order_of(key)
+        at = starts(key[order])
+        first = order[at]
+        return key[first], history[first], word[first], np.add.reduceat(n[order], at) if len(at) else n
 
-    def added(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    def sent(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         history, word = (np.concatenate(x) for x in zip(*parts))
-        order = np.lexsort((word, history))  # neighbours alike, so that they compress well
-        history, word = history[order], word[order]
-        at = np.flatnonzero(np.concatenate(([True], (history[1:] != history[:-1]) | (word[1:] != word[:-1]))))
-        n = np.diff(np.append(at, len(word)))
-        return pa.RecordBatch.from_arrays([pa.array(history[at]), pa.array(word[at]), pa.array(n)], ["history", "word", "n"])
+        key, *columns = added(history, word, np.ones(len(word), np.int64))
+        return pa.RecordBatch.from_arrays(parcels(buckets_of(key, buckets), columns), ["bucket", "size", "history", "word", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
@@ -131,15 +149,18 @@ def count_ngrams(docs: DataFrame, number) -> DataFrame:
                 found.append(ngrams(coded(*number.value, tokens), first)[:2])
                 held += len(found[-1][0])
                 if held >= 2 * HELD_KEYS:
-                    yield added(found)
+                    yield sent(found)
                     found, held = [], 0
         if found:
-            yield added(found)
+            yield sent(found)
+
+    def total(rows: pa.Table) -> pa.Table:
+        _, *columns = added(*opened(rows, ["history", "word", "n"], [np.int64] * 3))
+        often = columns[2] >= LEAST
+        return pa.table([pa.array(c[often]) for c in columns], ["history", "word", "n"])
 
-    # Tasks have added up equal n-grams already; doing it again before the
-    # shuffle would only fill memory, as most n-grams are rare.
-    found = docs.select("text").mapInArrow(run, "history long, word long, n long")
-    return found.repartition("history", "word").groupBy("history", "word").agg(F.sum("n").alias("n"))
+    found = docs.select("text").mapInArrow(run, "bucket int, size long, history binary, word binary, n binary")
+    return found.groupBy("bucket").applyInArrow(total, "history long, word long, n long")
 
 
 def weigh(grams: DataFrame, total: int, tables: RunTables) -> DataFrame:
@@ -202,16 +223,13 @@ class Automaton:
         """The states of pairs of words, or 0 for pairs that are not held."""
         return numbered(self.pairs, np.arange(len(self.pairs)) + len(self.uni), pairs)
 
-    def missing(self, code: np.ndarray, first: np.ndarray) -> pa.ListArray:
-        """Per text, the n-grams that have no arc here."""
+    def missing(self, code: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Text and key of each n-gram that has no arc here."""
         history, word, text = ngrams(code, first)
         state = np.where(history > MASK, self.state(history), history)
         held = numbered(self.keys, np.ones(len(self.keys), np.int64), state << BITS | word) > 0
         out = np.flatnonzero(np.where(history == 0, word >= RARE, ~held))
-        out = out[np.argsort(text[out], kind="stable")]
-        ends = np.cumsum(np.bincount(text[out], minlength=len(first) - 1))
-        values = pa.StructArray.from_arrays([pa.array(history[out]), pa.array(word[out])], ["history", "word"])
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype(np.int32)), values)
+        return text[out], gram_keys(history[out], word[out])
 
     def score(self, text: list[int]) -> float:
         """Log10 probability of a text of word numbers; words that are not
@@ -235,6 +253,11 @@ class Automaton:
 _ready: dict[str, Automaton] = {}
 
 
+def buckets_for(tokens: int) -> int:
+    """Buckets of n-grams, such that a task can hold those of one."""
+    return max(64, 2 * tokens // HELD_KEYS)
+
+
 def train(docs: DataFrame, tables: RunTables, share: float = NGRAM_SHARE) -> tuple[DataFrame, DataFrame, dict]:
     """The table of word counts (key, n), the automaton's table, and the part
     of it that tasks hold: n-grams with at least ``share`` of all tokens."""
@@ -246,14 +269,146 @@ def train(docs: DataFrame, tables: RunTables, share: float = NGRAM_SHARE) -> tup
     words, ids = words[order], order + 1
     uni = np.concatenate(([0.0], np.log10((frequent["n"].to_numpy(np.int64) + 1) / (tokens + distinct + 1))))
     number = docs.sparkSession.sparkContext.broadcast((words, ids))
-    grams = tables.save(count_ngrams(docs, number).where(F.col("n") >= LEAST), "ngrams")
+    grams = tables.save(count_ngrams(docs, number, buckets_for(tokens)), "ngrams")
     arcs = tables.save(weigh(grams, tokens + distinct + 1, tables), "automaton")
+    tables.drop("ngrams", "arcs", "smoothed", "backs")
     # An n-gram is never more frequent than its words, so its words are held too.
     held = arcs.where(F.when(F.col("history") == 0, (F.col("word") < RARE) & (F.col("back") != 0)).otherwise(F.col("n") >= max(share, WORD_SHARE) * tokens))
     held = {name: column.to_numpy() for name, column in held.select("history", "word", "p", "back").toPandas().items()}
     return counts, arcs, {"name": tables.folder, "parts": (words, ids, uni, held), "tokens": tokens, "distinct": distinct}
 
 
+# Kinds of parcels, and how many bytes of a key they hold besides its bucket.
+WORDS, NGRAMS = 1, 2
+KEY_BYTES = {WORDS: 8, NGRAMS: 6}
+PARCEL = "kind int, size long, key binary, value binary"
+# Texts that a task has scored together; they stand in a row of their own.
+SCORED = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+PART = "part long, docs array<struct<doc_id: long, n_tokens: long, n_known: long, base_score: double, score: double>>"
+
+
+def lookup_table(counts: DataFrame, arcs: DataFrame, buckets: int) -> DataFrame:
+    """Parcels of all words, with log10(n + 1), and of all arcs, with what they add."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
+        for batch in batches:
+            found.append([c.to_numpy() for c in batch.columns])
+            held += batch.num_rows
+            if held >= HELD_KEYS:
+                yield from sent(found)
+                found, held = [], 0
+        if found:
+            yield from sent(found)
+
+    def sent(found: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        kinds, history, word, value = (np.concatenate(x) for x in zip(*found))
+        keys = np.where(kinds == WORDS, history.view(np.uint64), gram_keys(history, word))
+        for kind in KEY_BYTES:
+            order = np.flatnonzero(kinds == kind)
+            order = order[order_of(keys[order])]
+            yield parcels_of(kind, buckets_of(keys[order], buckets), keys[order], value[order])
+
+    words = counts.select(F.lit(WORDS).alias("kind"), F.col("key").alias("history"), F.lit(0).cast("long").alias("word"), F.log10(F.col("n") + 1).alias("value"))
+    arcs = arcs.select(F.lit(NGRAMS), "history", "word", "extra")
+    return words.union(arcs).mapInArrow(run, f"bucket int, {PARCEL}")
+
+
+def parcels_of(kind: int, bucket: np.ndarray, keys: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
+    number, *rest = parcels(bucket, [keys, value], [KEY_BYTES[kind], 8])
+    return pa.RecordBatch.from_arrays([number, pa.array([kind] * len(number), pa.int32()), *rest], ["bucket", "kind", "size", "key", "value"])
+
+
+def score_held(batches: Iterator[pa.RecordBatch], sent, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Score texts with what tasks hold of the model.  Returns them in parts,
+    with parcels of the words and n-grams to look up; their values are the
+    texts' places in the part."""
+    model = sent.value
+    if model["name"] not in _ready:
+        _ready.clear()
+        _ready[model["name"]] = Automaton(*model["parts"])
+    automaton = _ready[model["name"]]
+    uni = np.array(automaton.uni)
+    uni[0] = unseen = -np.log10(model["tokens"] + model["distinct"] + 1)
+    part = TaskContext.get().partitionId() << 32
+    docs, asked, texts, held = [], {kind: [] for kind in KEY_BYTES}, 0, 0
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for kind, found in asked.items():
+            keys, text = (np.concatenate(x) for x in zip(*found))
+            bucket = buckets_of(keys, buckets)
+            order = order_of(bucket.astype(np.uint64) << np.uint64(44) | text.astype(np.uint64) << np.uint64(23))
+            rows = parcels_of(kind, bucket[order], keys[order], text[order])
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array([part] * len(rows), pa.int64()), pa.nulls(len(rows), kind_of_docs)], names)
+        columns = [pa.concat_arrays(c) for c in zip(*docs)]
+        listed = pa.ListArray.from_arrays(pa.array([0, texts], pa.int32()), pa.StructArray.from_arrays(columns, SCORED))
+        at = pa.array([part % buckets], pa.int32())
+        yield pa.RecordBatch.from_arrays([at, *(pa.nulls(1, t) for t in (pa.int32(), pa.int64(), pa.binary(), pa.binary())), pa.array([part], pa.int64()), listed], names)
+
+    names = ["bucket", "kind", "size", "key", "value", "part", "docs"]
+    kind_of_docs = pa.list_(pa.struct([(c, pa.float64() if "score" in c else pa.int64()) for c in SCORED]))
+    for batch in batches:
+        for rows, hashes, first in texts_of(batch, 1):
+            code = coded(automaton.words, automaton.ids, hashes)
+            word = np.where(code < RARE, code, 0)
+            size = np.diff(first)
+            known = np.add.reduceat(word > 0, first[:-1], dtype=np.int64)
+            score = [automaton.score(word[a:b].tolist()) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+            base = np.add.reduceat(uni[word], first[:-1])
+            docs.append([batch.column(0)[rows], pa.array(size), pa.array(known), pa.array(base), pa.array(np.array(score) + unseen * (size - known))])
+            rare = np.flatnonzero(word == 0)
+            asked[WORDS].append((hashes[rare], np.repeat(np.arange(len(size)), size)[rare] + texts))
+            text, keys = automaton.missing(code, first)
+            asked[NGRAMS].append((keys, text + texts))
+            texts, held = texts + len(size), held + len(hashes)
+            if held >= HELD_KEYS:
+                yield from parts()
+                docs, asked, texts, held, part = [], {kind: [] for kind in KEY_BYTES}, 0, 0, part + 1
+    if docs:
+        yield from parts()
+
+
+def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+    """What the words and n-grams found in one bucket add to each text.
+
+    A key of an answer is the text's place and, above 32 bits, the number of
+    finds; its value is their sum.  Rows of texts pass unchanged.
+    """
+    shelves = {}
+    for kind, width in KEY_BYTES.items():
+        keys, value = opened(stored.filter(pc.equal(stored["kind"], kind)), ["key", "value"], [np.uint64, np.float64], [width, 8])
+        order = order_of(keys)
+        shelves[kind] = keys[order], value[order]
+    rows = asked.drop_columns("bucket").to_pylist()
+    for row in rows:
+        if row["kind"] is None:
+            continue
+        keys, value = shelves[row["kind"]]
+        wanted = unpacked(row["key"], row["size"], np.uint64, KEY_BYTES[row["kind"]])
+        at = numbered(keys, np.arange(1, len(keys) + 1), wanted)
+        text = unpacked(row["value"], row["size"])[at > 0]
+        total, finds = np.bincount(text, value[at[at > 0] - 1]), np.bincount(text)
+        text = np.flatnonzero(finds)
+        row |= {"size": len(text), "key": packed(finds[text] << 32 | text), "value": packed(total[text])}
+    return pa.Table.from_pylist([row for row in rows if row["size"] != 0], asked.schema.remove(asked.schema.get_field_index("bucket")))
+
+
+def add_answers(rows: pa.Table) -> pa.Table:
+    """The texts of one part with all answers added."""
+    docs = pc.list_flatten(rows["docs"].combine_chunks())
+    ids, size, known, base, score = docs.flatten()
+    known, base, score = (c.to_numpy().copy() for c in (known, base, score))
+    for kind in KEY_BYTES:
+        key, value = opened(rows.filter(pc.equal(rows["kind"], kind)), ["key", "value"], [np.int64, np.float64])
+        text = key & 0xFFFFFFFF
+        added = np.bincount(text, value, len(score))
+        score += added
+        if kind == WORDS:
+            base += added
+            known += np.bincount(text, key >> 32, len(score)).astype(np.int64)
+    return pa.table([ids, size, known, base, score], SCORED)
+
+
 def score_texts(docs: DataFrame, share: float = NGRAM_SHARE) -> DataFrame:
     """One row per document: doc_id, held_out, n_tokens, n_known,
     train_tokens, base_score, score.
@@ -264,49 +419,34 @@ def score_texts(docs: DataFrame, share: float = NGRAM_SHARE) -> DataFrame:
     change the result.
     """
     tables = RunTables(docs.sparkSession)
-    counts, arcs, model = train(docs.where(~held_out()), tables, share)
+    with tables.short_shuffles():
+        counts, arcs, model = train(docs.where(~held_out()), tables, share)
+        buckets = buckets_for(model["tokens"])
+        stored = tables.save(lookup_table(counts, arcs, buckets), "lookup")
+        tables.drop("words", "automaton")
     tokens, distinct = model["tokens"], model["distinct"]
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = sent.value["name"]
-        if name not in _ready:
-            _ready.clear()
-            _ready[name] = Automaton(*sent.value["parts"])
-        automaton = _ready[name]
-        uni = np.array(automaton.uni)
-        for batch in batches:
-            for rows, hashes, first in texts_of(batch, 1):
-                code = coded(automaton.words, automaton.ids, hashes)
-                word = np.where(code < RARE, code, 0)
-                size, known, base, score, rare = [], [], [], [], []
-                for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-                    part = word[a:b]
-                    size.append(b - a)
-                    known.append(int((part > 0).sum()))
-                    base.append(float(uni[part].sum()))
-                    score.append(automaton.score(part.tolist()))
-                    rare.append(hashes[a:b][part == 0].view(np.int64))
-                columns = [batch.column(0)[rows], pa.array(size, pa.int64()), pa.array(known, pa.int64()), pa.array(base), pa.array(score), pa.array(rare, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays([*columns, automaton.missing(code, first)], ["doc_id", "n_tokens", "known", "base", "score", "rare", "missing"])
-
-    schema = "doc_id long, n_tokens long, known long, base double, score double, rare array<long>, missing array<struct<history: long, word: long>>"
-    # Rows are told apart by a number that is fixed once the table is stored.
-    scored = tables.save(docs.select("doc_id", "text").mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
-    looked_up = scored.select("row", F.explode("rare").alias("key")).join(counts, "key", "left")
-    chance = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(tokens + distinct + 1)))
-    rest = looked_up.groupBy("row").agg(F.count("n").alias("more"), F.sum(chance).alias("rest"))
-    taken = scored.select("row", F.inline("missing")).join(arcs.select("history", "word", "extra"), ["history", "word"])
-    taken = taken.groupBy("row").agg(F.sum("extra").alias("extra"))
-    more, rest_score, extra = F.coalesce("more", F.lit(0)), F.coalesce("rest", F.lit(0.0)), F.coalesce("extra", F.lit(0.0))
-    return scored.drop("rare", "missing").join(rest, "row", "left").join(taken, "row", "left").select(
+    def scored(docs: DataFrame) -> DataFrame:
+        asked = docs.select("doc_id", "text").mapInArrow(lambda batches: score_held(batches, sent, buckets), f"bucket int, {PARCEL}, {PART}")
+        answers = asked.groupBy("bucket").cogroup(stored.groupBy("bucket")).applyInArrow(answer, f"{PARCEL}, {PART}")
+        return answers.groupBy("part").applyInArrow(add_answers, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+
+    # Lookups take more room than the texts, so only a share of them is stored
+    # at a time.  A null id has a hash, too.
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(TURNS))
+    with tables.short_shuffles():
+        turns = [tables.save(scored(docs.where(turn == k)), f"scores-{k}") for k in range(TURNS)]
+    rows = functools.reduce(DataFrame.union, turns)
+    tables.drop("lookup")
+    return rows.select(
         "doc_id",
         held_out().alias("held_out"),
         "n_tokens",
-        (F.col("known") + more).alias("n_known"),
+        "n_known",
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + rest_score).alias("base_score"),
-        (F.col("score") + rest_score + extra).alias("score"),
+        "base_score",
+        "score",
     )
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,12 +30,33 @@ class RunTables:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.folder = f"{shared_dir(spark)}/run-{uuid.uuid4().hex}"
+        self.saved: set[str] = set()
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"
         df.write.parquet(path)
+        self.saved.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def drop(self, *names: str) -> None:
+        """Delete tables that this run has saved and that no later step reads."""
+        for name in self.saved.intersection(names):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+            self.saved.remove(name)
+
+    @contextmanager
+    def short_shuffles(self) -> Iterator[None]:
+        """Within the block, Spark deletes the shuffle files of each query when
+        it ends.  For steps that save what they return."""
+        conf, key = self.spark.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+        before = conf.get(key)
+        conf.set(key, "true")
+        try:
+            yield
+        finally:
+            conf.set(key, before)
+
 
 def join_groups(rows: DataFrame, groups: DataFrame, on: list[str], size: str, heavy_share: float = 0.001, copies: int = 64) -> DataFrame:
     """Attach each row's group record; a group with a large share of all rows
