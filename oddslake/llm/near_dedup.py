@@ -156,6 +156,18 @@ def between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return known.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select(pairs.columns)
 
 
+def own_buckets(judged: DataFrame) -> DataFrame:
+    """The buckets of each document's own shingles: doc_id, bucket, turn.
+
+    A document of a large group is compared with the smallest set of each of its
+    buckets.  These lack much the same of its shingles, so most keys repeat, and
+    each is taken once.
+    """
+    keys = F.array_distinct(F.flatten(F.collect_list("own")))
+    rows = judged.groupBy(F.col("b").alias("doc_id")).agg(keys.alias("keys")).select("doc_id", F.explode("keys").alias("bucket"))
+    return rows.withColumn("turn", F.xxhash64("doc_id", "bucket"))
+
+
 def split_buckets(rows: DataFrame, groups: DataFrame, docs: DataFrame, similar: int, tables: RunTables) -> DataFrame:
     """Links between components that the centres of buckets did not show: a, b.
 
@@ -168,9 +180,7 @@ def split_buckets(rows: DataFrame, groups: DataFrame, docs: DataFrame, similar:
     mixed_up = rows.where("n > 3").groupBy("bucket").agg(several.alias("several"), F.min_by("doc_id", F.struct("n_shingles", "doc_id")).alias("a"))
     against = rows.join(mixed_up.where("several"), "bucket").where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
     judged = tables.save(compare(against, docs, similar, keys=True), "against-smallest")
-    parts = judged.select("a", F.col("b").alias("doc_id"), F.posexplode("own").alias("place", "key"))
-    parts = parts.select("doc_id", F.xxhash64("a", "place", "key").alias("bucket"), F.xxhash64("doc_id", "a", "place").alias("turn"))
-    parts = parts.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    parts = tables.save(own_buckets(judged), "own-buckets").join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     open_parts = parts.groupBy("bucket").agg(F.count("*").alias("n"), several.alias("several")).where("several").drop("several")
     pairs = between_groups(candidate_pairs(tables.save(parts.join(open_parts, "bucket"), "split-buckets")), groups)
     later = compare(tables.save(pairs, "split-pairs"), docs, similar).where("linked").select("a", "b")

@@ -73,6 +73,28 @@ def test_similar_pages_of_one_template_are_linked(spark):
     assert {r["doc_id"]: tuple(r)[1:] for r in rows} == expected
 
 
+def test_documents_of_a_large_group_have_few_buckets(spark, monkeypatch):
+    # Pages of one template, cut at different places, so that buckets differ in
+    # their smallest sets; partners share half of their own words.
+    from oddslake.llm.tables import RunTables
+
+    rows, save = {}, RunTables.save
+
+    def counted(tables, df, name):
+        stored = save(tables, df, name)
+        rows[name] = stored.count()
+        return stored
+
+    monkeypatch.setattr(RunTables, "save", counted)
+    template, texts = story(0, 200), []
+    for i in range(0, 400, 2):
+        common = story(5000 + i, 14)
+        texts += [" ".join([*template[i % 23 :], *common, *story(9000 + i + k, 14)]) for k in range(2)]
+    groups = near_dedup.group_similar(frame(spark, texts)).collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in groups} == plain_groups(texts)
+    assert 0 < rows["split-buckets"] <= near_dedup.OWN_KEYS * len(texts)
+
+
 def test_long_chains_are_one_group(spark):
     from oddslake.llm.tables import RunTables
 
