@@ -4,7 +4,7 @@ The model is trained on about six sevenths of the documents.  Words are
 counted exactly, and every pair or triple of words that occurs twice is kept.
 N-grams are smoothed by absolute discounting and become states and arcs; a
 failure arc leads from each state to the one with a shorter history and costs
-the backoff weight.  A text is scored in one traversal from left to right.
+the backoff weight.  Texts are scored by traversing it, many words at a time.
 
 The arcs grow with the corpus, so they stand in a stored table, and tasks hold
 only the frequent ones.  Taking a rare arc changes a text's score by an amount
@@ -170,26 +170,38 @@ def weigh(grams: DataFrame, total: int, tables: RunTables) -> DataFrame:
     arc that leaves the state the n-gram leads to.  ``extra`` is what a text's
     score gains when the arc and that state are added to an automaton without
     them.  ``total`` is the denominator of the words' own probabilities.
+
+    Stored tables hold counts, which take far less room than probabilities, and
+    each is deleted once the next one stands; so is ``grams``, the run's table
+    "ngrams".
     """
     short = F.col("history") <= MASK  # one or two words, which can be a history
     joined = F.shiftleft("history", BITS).bitwiseOR(F.col("word"))
-    words = grams.where("history = 0").withColumn("chance", (F.col("n") + 1) / F.lit(float(total)))
+
+    def chance(n: str, given: str) -> Column:
+        """The probability by an n-gram's count and its history's; words have no history."""
+        return F.when(F.col(given).isNull(), (F.col(n) + 1) / F.lit(float(total))).otherwise((F.col(n) - DISCOUNT) / F.col(given))
+
+    words = tables.save(grams.where("history = 0").select("history", "word", "n", F.lit(None).cast("long").alias("given")), "single-words")
     given = grams.where(short).select(joined.alias("history"), F.col("n").alias("given"))
-    arcs = grams.where("history > 0").join(given, "history").select("history", "word", "n", ((F.col("n") - DISCOUNT) / F.col("given")).alias("chance"))
-    arcs = tables.save(arcs, "arcs")
+    arcs = tables.save(grams.where("history > 0").join(given, "history").select("history", "word", "n", "given"), "arcs")
+    tables.drop("ngrams")
     # The same word after a history that is one word shorter.
     shorter = F.when(short, F.col("word")).otherwise(F.shiftleft(F.col("history").bitwiseAND(F.lit(MASK)), BITS).bitwiseOR(F.col("word")))
-    lower = words.select(F.col("word").alias("shorter"), F.col("chance").alias("below")).union(arcs.where(short).select(joined, "chance"))
+    lower = words.union(arcs.where(short)).select(joined.alias("shorter"), F.col("n").alias("lower_n"), F.col("given").alias("lower_given"))
     arcs = tables.save(arcs.withColumn("shorter", shorter).join(lower, "shorter").drop("shorter"), "smoothed")
+    tables.drop("arcs")
+    p, below = chance("n", "given"), chance("lower_n", "lower_given")
     left = lambda column: F.greatest(F.lit(1e-12), 1 - F.sum(column))
-    backs = tables.save(arcs.groupBy("history").agg(F.log10(left("chance") / left("below")).alias("back")), "backs")
-    gain = F.log10("chance") - F.log10("below") - F.col("back")
-    arcs = arcs.join(backs, "history").select("history", "word", "n", F.log10("chance").alias("p"), gain.alias("extra"))
-    words = words.select("history", "word", "n", F.log10("chance").alias("p"), F.lit(0.0).alias("extra"))
-    states = words.union(arcs.where(short)).withColumn("state", joined).join(backs.withColumnRenamed("history", "state"), "state", "left")
-    back = F.coalesce("back", F.lit(0.0))
-    states = states.select("history", "word", "n", "p", back.alias("back"), (F.col("extra") + back).alias("extra"))
-    return states.union(arcs.where(~short).select("history", "word", "n", "p", F.lit(0.0), "extra"))
+    backs = tables.save(arcs.groupBy("history").agg(F.log10(left(p) / left(below)).alias("back")), "backs")
+    columns = ["history", "word", "n", "given"]
+    arcs = arcs.join(backs, "history").select(*columns, (F.log10(p) - F.log10(below) - F.col("back")).alias("extra"))
+    triples = tables.save(arcs.where(~short).select(*columns, F.lit(0.0).alias("back"), "extra"), "triples")
+    states = words.withColumn("extra", F.lit(0.0)).union(arcs.where(short)).withColumn("state", joined)
+    states = states.join(backs.withColumnRenamed("history", "state"), "state", "left").withColumn("back", F.coalesce("back", F.lit(0.0)))
+    states = tables.save(states.select(*columns, "back", (F.col("extra") + F.col("back")).alias("extra")), "states")
+    tables.drop("single-words", "smoothed", "backs")
+    return states.union(triples).select("history", "word", "n", F.log10(p).alias("p"), "back", "extra")
 
 
 class Automaton:
@@ -202,7 +214,7 @@ class Automaton:
     """
 
     def __init__(self, words: np.ndarray, ids: np.ndarray, uni: np.ndarray, arcs: dict[str, np.ndarray]):
-        self.words, self.ids, self.uni = words, ids, uni.tolist()
+        self.words, self.ids, self.uni = words, ids, uni
         history, word, p, back = (arcs[c] for c in ("history", "word", "p", "back"))
         single, triple = history == 0, history > MASK
         pair = ~single & ~triple
@@ -211,43 +223,42 @@ class Automaton:
         self.pairs = keys[order]
         weight = np.zeros(len(uni))
         weight[word[single]] = back[single]
-        self.weight = [*weight.tolist(), *back[pair][order].tolist()]
-        self.fail = [0] * len(uni) + (self.pairs & MASK).tolist()
-        longer = self.state(history[triple]) << BITS | word[triple]
-        after = self.state((history[triple] & MASK) << BITS | word[triple])
-        self.keys = np.sort(np.concatenate((self.pairs, longer)))
-        self.arcs = dict(zip(self.pairs.tolist(), zip(range(len(uni), len(self.fail)), p[pair][order].tolist())))
-        self.arcs.update(zip(longer.tolist(), zip(after.tolist(), p[triple].tolist())))
+        self.weight = np.concatenate((weight, back[pair][order]))
+        # Arcs by state and word, numbered from 1.
+        keys = np.concatenate((keys, self.state(history[triple]) << BITS | word[triple]))
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.p = np.concatenate(([0.0], np.concatenate((p[pair], p[triple]))[order]))
 
     def state(self, pairs: np.ndarray) -> np.ndarray:
         """The states of pairs of words, or 0 for pairs that are not held."""
         return numbered(self.pairs, np.arange(len(self.pairs)) + len(self.uni), pairs)
 
-    def missing(self, code: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Text and key of each n-gram that has no arc here."""
+    def traverse(self, code: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log10 probability of each text, and text and key of each n-gram that
+        has no arc here.  Words that are not held add only the backoff weights
+        before them.
+
+        Before each word a text is in the state of the two words before it, or
+        of one if that pair is not held, so all words take their arcs at once.
+        """
         history, word, text = ngrams(code, first)
         state = np.where(history > MASK, self.state(history), history)
-        held = numbered(self.keys, np.ones(len(self.keys), np.int64), state << BITS | word) > 0
-        out = np.flatnonzero(np.where(history == 0, word >= RARE, ~held))
-        return text[out], gram_keys(history[out], word[out])
+        arc = numbered(self.keys, np.arange(1, len(self.keys) + 1), state << BITS | word)
+        out = np.flatnonzero(np.where(history == 0, word >= RARE, arc == 0))
+        # Words that have one or two words before them, in the order of ``ngrams``.
+        own = text[: len(code)]
+        second, third = np.flatnonzero(own[1:] == own[:-1]) + 1, np.flatnonzero(own[2:] == own[:-2]) + 2
+        _, one, two = np.split(arc, [len(code), len(code) + len(second)])
+        known = np.where(code < RARE, code, 0)
+        p = self.uni[known]
+        p[second] = np.where(one > 0, self.p[one], self.weight[known[second - 1]] + p[second])
+        p[third] = np.where(two > 0, self.p[two], self.weight[state[len(state) - len(two) :]] + p[third])
+        return np.bincount(own, p, len(first) - 1), text[out], gram_keys(history[out], word[out])
 
     def score(self, text: list[int]) -> float:
-        """Log10 probability of a text of word numbers; words that are not
-        held (0) add only the backoff weights before them."""
-        arcs, fail, weight, state, total = self.arcs, self.fail, self.weight, 0, 0.0
-        for word in text:
-            while state:
-                arc = arcs.get(state << BITS | word)
-                if arc:
-                    state = arc[0]
-                    total += arc[1]
-                    break
-                total += weight[state]
-                state = fail[state]
-            else:
-                total += self.uni[word]
-                state = word
-        return total
+        """Log10 probability of one text of word numbers, 0 for other words."""
+        return float(self.traverse(np.array(text, np.int64), np.array([0, len(text)]))[0][0])
 
 
 _ready: dict[str, Automaton] = {}
@@ -270,8 +281,7 @@ def train(docs: DataFrame, tables: RunTables, share: float = NGRAM_SHARE) -> tup
     uni = np.concatenate(([0.0], np.log10((frequent["n"].to_numpy(np.int64) + 1) / (tokens + distinct + 1))))
     number = docs.sparkSession.sparkContext.broadcast((words, ids))
     grams = tables.save(count_ngrams(docs, number, buckets_for(tokens)), "ngrams")
-    arcs = tables.save(weigh(grams, tokens + distinct + 1, tables), "automaton")
-    tables.drop("ngrams", "arcs", "smoothed", "backs")
+    arcs = weigh(grams, tokens + distinct + 1, tables)
     # An n-gram is never more frequent than its words, so its words are held too.
     held = arcs.where(F.when(F.col("history") == 0, (F.col("word") < RARE) & (F.col("back") != 0)).otherwise(F.col("n") >= max(share, WORD_SHARE) * tokens))
     held = {name: column.to_numpy() for name, column in held.select("history", "word", "p", "back").toPandas().items()}
@@ -328,7 +338,7 @@ def score_held(batches: Iterator[pa.RecordBatch], sent, buckets: int) -> Iterato
         _ready.clear()
         _ready[model["name"]] = Automaton(*model["parts"])
     automaton = _ready[model["name"]]
-    uni = np.array(automaton.uni)
+    uni = automaton.uni.copy()
     uni[0] = unseen = -np.log10(model["tokens"] + model["distinct"] + 1)
     part = TaskContext.get().partitionId() << 32
     docs, asked, texts, held = [], {kind: [] for kind in KEY_BYTES}, 0, 0
@@ -353,12 +363,11 @@ def score_held(batches: Iterator[pa.RecordBatch], sent, buckets: int) -> Iterato
             word = np.where(code < RARE, code, 0)
             size = np.diff(first)
             known = np.add.reduceat(word > 0, first[:-1], dtype=np.int64)
-            score = [automaton.score(word[a:b].tolist()) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+            score, text, keys = automaton.traverse(code, first)
             base = np.add.reduceat(uni[word], first[:-1])
-            docs.append([batch.column(0)[rows], pa.array(size), pa.array(known), pa.array(base), pa.array(np.array(score) + unseen * (size - known))])
+            docs.append([batch.column(0)[rows], pa.array(size), pa.array(known), pa.array(base), pa.array(score + unseen * (size - known))])
             rare = np.flatnonzero(word == 0)
             asked[WORDS].append((hashes[rare], np.repeat(np.arange(len(size)), size)[rare] + texts))
-            text, keys = automaton.missing(code, first)
             asked[NGRAMS].append((keys, text + texts))
             texts, held = texts + len(size), held + len(hashes)
             if held >= HELD_KEYS:
@@ -423,7 +432,7 @@ def score_texts(docs: DataFrame, share: float = NGRAM_SHARE) -> DataFrame:
         counts, arcs, model = train(docs.where(~held_out()), tables, share)
         buckets = buckets_for(model["tokens"])
         stored = tables.save(lookup_table(counts, arcs, buckets), "lookup")
-        tables.drop("words", "automaton")
+        tables.drop("words", "states", "triples")
     tokens, distinct = model["tokens"], model["distinct"]
     sent = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -86,6 +86,21 @@ def test_probabilities_of_each_state_add_up_to_one(spark):
         assert sum(10 ** (model.score([*history, w]) - spent) for w in words) + rest == pytest.approx(1)
 
 
+def test_counted_ngrams_are_deleted_before_they_are_weighed(spark, monkeypatch):
+    # The disk must not hold every step's table of all n-grams at once.
+    stored, save = {}, RunTables.save
+
+    def noted(tables, df, name):
+        found = save(tables, df, name)
+        stored[name] = set(tables.saved)
+        return found
+
+    monkeypatch.setattr(RunTables, "save", noted)
+    assert language_model.score_texts(frame(spark, [" ".join(story(i % 3, 20)) for i in range(20)])).count() == 20
+    assert "ngrams" in stored["arcs"] and "ngrams" not in stored["smoothed"]
+    assert not {"ngrams", "arcs"} & stored["backs"] and not {"smoothed", "backs"} & stored["lookup"]
+
+
 def test_empty_table(spark):
     assert language_model.score_texts(frame(spark, ["a"]).where("false")).count() == 0
 
